@@ -14,6 +14,7 @@ machine.
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -65,8 +66,17 @@ def resolve_range(
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as named in ``spark.checkpoint.dir``."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder, as named in ``spark.checkpoint.dir``.
+
+    A session in local mode with no folder configured gets a fresh temporary
+    one (its machine is the whole cluster); on a cluster the setting is
+    required.
+    """
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="placeflow-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder there or pass an output root"
@@ -76,8 +86,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
+    folder = shared_folder(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark) + "/rdd-checkpoints")
+        spark.sparkContext.setCheckpointDir(folder + "/rdd-checkpoints")
 
 
 def default_output_root(spark: SparkSession, job: str) -> str:

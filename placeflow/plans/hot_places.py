@@ -26,7 +26,11 @@ from placeflow.plans.common import (
     resolve_run_date,
 )
 from placeflow.sinks.snapshot import write_lines, write_table
+from placeflow.functions.geo import bd09_to_gcj02
+from placeflow.functions.labels import compose_label, split_label
+from placeflow.functions.text import to_double
 from placeflow.sources.tables import day_text, days_between, read_days
+from placeflow.sources.tables import scan_day as scan_table_day
 
 FEED_ORDER = ("A", "B", "C")
 
@@ -71,6 +75,59 @@ def ranked_places(
 # ------------------------------------------------- single-step report queries
 
 
+def scan_day(spark: SparkSession, root: str, run_date=None) -> DataFrame:
+    """One day of feed B exactly as stored, chosen by its partition columns."""
+    day = resolve_run_date(spark, run_date)
+    return scan_table_day(spark, root, ords.FEEDS["B"].table, day)
+
+
+def convert_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """The taxi feed's points converted from BD-09 to GCJ-02, every day.
+
+    Rows whose four coordinates are all finite numbers or NaN.
+    """
+    taxi = read_days(spark, root, ords.FEEDS["A"].table, None)
+    nums = [to_double(F.col(c)) for c in ("srclng", "srclat", "destlng", "destlat")]
+    finite = [n.isNotNull() & ~F.abs(n).eqNullSafe(F.lit(float("inf"))) for n in nums]
+    src = bd09_to_gcj02(nums[0], nums[1])
+    dst = bd09_to_gcj02(nums[2], nums[3])
+    return taxi.where(finite[0] & finite[1] & finite[2] & finite[3]).select(
+        "order_id",
+        src[0].alias("src_lng"),
+        src[1].alias("src_lat"),
+        dst[0].alias("dest_lng"),
+        dst[1].alias("dest_lat"),
+    )
+
+
+def compose_place_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Feed C's origin and destination labels from its address and name columns, every day."""
+    pool = read_days(spark, root, ords.FEEDS["C"].table, None)
+    return pool.select(
+        "order_id",
+        compose_label(F.col("from_address"), F.col("from_name")).alias("start_label"),
+        compose_label(F.col("to_address"), F.col("to_name")).alias("dest_label"),
+    )
+
+
+def split_place_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Feed B's labels split into name and address, two rows per order, every day."""
+    ride = read_days(spark, root, ords.FEEDS["B"].table, None)
+    labels = ride.select(
+        "order_id",
+        F.inline(
+            F.array(
+                F.struct(F.lit("from").alias("direction"), F.col("starting_name").alias("label")),
+                F.struct(F.lit("to").alias("direction"), F.col("dest_name").alias("label")),
+            )
+        ),
+    )
+    name, address, valid = split_label(F.col("label"))
+    return labels.select(
+        "order_id", "direction", "label", name.alias("name"), address.alias("address"), valid.alias("valid")
+    )
+
+
 def conform_feed_a(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     """One day of the taxi feed renamed to the common order columns."""
     day = resolve_run_date(spark, run_date)
