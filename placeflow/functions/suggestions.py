@@ -50,27 +50,37 @@ def _member(e: Column, name: str) -> Column:
     return F.variant_get(e, f"$.{name}", "variant")
 
 
-def _is_string(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v) == F.lit("STRING"), F.lit(False))
+def _field_text(v: Column) -> Column:
+    """The field's text when it is a JSON string, else NULL."""
+    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
 
 
-def _has_line_break(v: Column) -> Column:
-    s = F.variant_get(v, "$", "string")
-    return s.contains("\r") | s.contains("\n")
+def element_fields(e: Column) -> Column:
+    """The checked fields of one element as text (NULL unless a string) and whether it has ``area``."""
+    return F.struct(
+        *[_field_text(_member(e, name)).alias(name) for name in CHECKED_FIELDS],
+        _member(e, "area").isNotNull().alias("has_area"),
+    )
 
 
-def classify(e: Column) -> Column:
-    """'keep', 'skip' or 'end' for one element, by the rules in the module text."""
+def classify_fields(f: Column) -> Column:
+    """'keep', 'skip' or 'end' from an element's extracted fields."""
     out = None
     for name in CHECKED_FIELDS:
-        v = _member(e, name)
-        out = (F.when(~_is_string(v), F.lit("end")) if out is None else out.when(~_is_string(v), F.lit("end")))
-        out = out.when(_has_line_break(v), F.lit("skip"))
-    return out.when(_member(e, "area").isNull(), F.lit("end")).otherwise(F.lit("keep"))
+        text = f.getField(name)
+        out = F.when(text.isNull(), F.lit("end")) if out is None else out.when(text.isNull(), F.lit("end"))
+        out = out.when(text.rlike("[\r\n]"), F.lit("skip"))
+    return out.when(~f.getField("has_area"), F.lit("end")).otherwise(F.lit("keep"))
+
+
+def classify(e: Column) -> Column:
+    """'keep', 'skip' or 'end' for one element, by the rules in the module text."""
+    return classify_fields(element_fields(e))
 
 
 def statuses(elements: Column) -> Column:
-    return F.transform(elements, classify)
+    """Statuses of all elements: fields are extracted once per element, then classified."""
+    return F.transform(F.transform(elements, element_fields), classify_fields)
 
 
 def walk_end(status_array: Column) -> Column:

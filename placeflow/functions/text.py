@@ -35,16 +35,19 @@ def is_number_text(c: Column) -> Column:
 def to_double(c: Column) -> Column:
     """The double value of number text, NULL for anything else.
 
-    Special values are mapped by hand because Spark's cast rejects a signed
-    ``nan``; all other text goes through the correctly rounded cast.
+    Once the pattern has accepted the text, Spark's correctly rounded cast
+    reads it, including ``nan``, ``inf`` and ``infinity`` in any case; the
+    only form it refuses is a signed ``nan``, which is still NaN.  Padding
+    the cast does not strip itself (vertical tab, form feed) is stripped
+    first on that rare path.
     """
-    s = F.lower(strip_ascii(c))
-    return (
-        F.when(~is_number_text(c), F.lit(None).cast("double"))
-        .when(s.rlike(r"^[+-]?nan$"), F.lit(float("nan")))
-        .when(s.rlike(r"^\+?inf(inity)?$"), F.lit(float("inf")))
-        .when(s.rlike(r"^-inf(inity)?$"), F.lit(float("-inf")))
-        .otherwise(s.try_cast("double"))
+    return F.when(
+        is_number_text(c),
+        F.coalesce(
+            c.try_cast("double"),
+            strip_ascii(c).try_cast("double"),
+            F.lit(float("nan")),
+        ),
     )
 
 
