@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from placeflow.functions.geo import bd09_conversion_fails, bd09_to_gcj02
 from placeflow.functions.labels import compose_label, is_placeholder_name, split_label
 from placeflow.functions.text import to_double, to_long
+from placeflow.operators.rows import rows_where
 
 CONFORMED_COLUMNS = [
     "feed",
@@ -205,15 +206,13 @@ def validate_orders(orders: DataFrame) -> DataFrame:
     cannot be converted, or a label is NULL or holds two or more ``|``.
     """
     checked = _checked(orders)
-    return checked.where(F.col("reason").isNull()).select(*VALID_COLUMNS, *_extra(orders))
+    return rows_where(checked, F.col("reason").isNull(), [*VALID_COLUMNS, *_extra(orders)])
 
 
 def order_rejects(orders: DataFrame) -> DataFrame:
     """The orders :func:`validate_orders` drops, with the first failing test."""
     checked = _checked(orders)
-    return checked.where(F.col("reason").isNotNull()).select(
-        "feed", "order_id", "reason", *_extra(orders)
-    )
+    return rows_where(checked, F.col("reason").isNotNull(), ["feed", "order_id", "reason", *_extra(orders)])
 
 
 def endpoint_position(valid: DataFrame, origin_position: str) -> tuple[Column, Column]:

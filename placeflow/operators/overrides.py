@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from placeflow.functions.text import to_double, to_long
 from placeflow.operators.keyed import last_per_key
+from placeflow.operators.rows import rows_where
 
 OVERRIDE_COLUMNS = ["area", "name", "lng", "lat", "line_id"]
 
@@ -41,14 +42,12 @@ def check_override_lines(lines: DataFrame) -> DataFrame:
 
 def read_overrides(lines: DataFrame) -> DataFrame:
     """One correction per (area, name): the valid line with the highest line_id."""
-    valid = check_override_lines(lines).where(F.col("reason").isNull())
-    return last_per_key(valid.select(*OVERRIDE_COLUMNS), ["area", "name"], "line_id").select(
+    valid = rows_where(check_override_lines(lines), F.col("reason").isNull(), OVERRIDE_COLUMNS)
+    return last_per_key(valid, ["area", "name"], "line_id").select(
         *OVERRIDE_COLUMNS
     )
 
 
 def override_rejects(lines: DataFrame) -> DataFrame:
     """Lines that cannot be used, with the first failing test."""
-    return check_override_lines(lines).where(F.col("reason").isNotNull()).select(
-        "line_id", "line", "reason"
-    )
+    return rows_where(check_override_lines(lines), F.col("reason").isNotNull(), ["line_id", "line", "reason"])
