@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from placeflow.operators import catalog as cat
 from placeflow.operators.kv_lines import read_kv_lines
 from placeflow.operators.keyed import last_per_key
-from placeflow.plans.common import default_output_root, fresh_folder, resolve_range, resolve_run_date
+from placeflow.plans.common import (
+    default_output_root,
+    ensure_checkpoint_dir,
+    fresh_folder,
+    resolve_range,
+    resolve_run_date,
+)
 from placeflow.sinks import kv_store
 from placeflow.sinks.snapshot import read_lines, write_lines
 from placeflow.sources.tables import day_text, days_between, read_days
@@ -120,10 +126,12 @@ def catalog_folder(out_root: str, day: dt.date) -> str:
 def run_daily_poi_catalog(spark: SparkSession, root: str, out_root: str, days: list[dt.date]) -> DataFrame:
     """Build and write ``poilist.<day>`` for each day; return the catalog rows with ``run_date``.
 
-    All days are computed in one pass and written day by day, so a rerun of
-    one day replaces only that day's folder.
+    All days are computed in one pass and checkpointed to the shared folder;
+    each day's folder is then written from that result, so a rerun of one
+    day replaces only that day's folder.
     """
-    by_day = cat.catalog_per_key(entries(spark, root, days), by=["run_date"])
+    ensure_checkpoint_dir(spark)
+    by_day = cat.catalog_per_key(entries(spark, root, days), by=["run_date"]).checkpoint(eager=True)
     for day in days:
         write_lines(catalog_lines(by_day.where(F.col("run_date") == F.lit(day))), catalog_folder(out_root, day))
     return by_day
@@ -140,26 +148,15 @@ def write_daily_snapshot(spark: SparkSession, root: str, run_date=None, out_root
 def poi_catalog_backfill(
     spark: SparkSession, root: str, start_date=None, end_date=None, out_root: str | None = None
 ) -> DataFrame:
-    """The daily catalog of every day of a range, each written to its own folder."""
+    """The daily catalog of every day of a range, each written to its own folder.
+
+    Returns the rows the folders were written from (the line files cannot be
+    split back exactly when a key holds a tab).
+    """
     start, end = resolve_range(spark, start_date, end_date)
     days = days_between(start, end)
     out_root = out_root or default_output_root(spark, "poi_catalog")
-    run_daily_poi_catalog(spark, root, out_root, days)
-    rows = None
-    for day in days:
-        one = catalog_rows_of(read_lines(spark, catalog_folder(out_root, day))).select(
-            F.lit(day).alias("run_date"), "key", "value"
-        )
-        rows = one if rows is None else rows.unionByName(one)
-    return rows
-
-
-def catalog_rows_of(lines: DataFrame) -> DataFrame:
-    """Catalog lines back to (key, value), split at the first tab."""
-    return lines.select(
-        F.substring_index("line", "\t", 1).alias("key"),
-        F.expr("substr(line, instr(line, '\t') + 1)").alias("value"),
-    )
+    return run_daily_poi_catalog(spark, root, out_root, days).select("run_date", "key", "value")
 
 
 def merge_catalog_day(store_table: DataFrame | None, day_catalog: DataFrame, day: dt.date, ttl_days: int = 90) -> DataFrame:
