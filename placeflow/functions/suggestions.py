@@ -89,24 +89,25 @@ def walk_end(status_array: Column) -> Column:
     return F.when(p > F.lit(0), (p - F.lit(1)).cast("int"))
 
 
-def area_text(e: Column) -> Column:
-    """``area`` as the catalog key writes it.
+def area_member(e: Column) -> Column:
+    """The element's ``area`` as a variant (SQL NULL when missing)."""
+    return _member(e, "area")
+
+
+def area_text(area: Column, kind: Column) -> Column:
+    """``area`` as the catalog key writes it, given the variant and its type name.
 
     Integers in decimal, strings as themselves, JSON null as ``None``,
     booleans as ``True``/``False``; other values as their JSON text.
     """
-    a = _member(e, "area")
-    kind = F.schema_of_variant(a)
     return (
         F.when(kind == F.lit("VOID"), F.lit("None"))
-        .when(kind == F.lit("BOOLEAN"), F.when(F.variant_get(a, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
-        .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.to_json(a))
-        .otherwise(F.try_variant_get(a, "$", "string"))
+        .when(kind == F.lit("BOOLEAN"), F.when(F.variant_get(area, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
+        .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.to_json(area))
+        .otherwise(F.try_variant_get(area, "$", "string"))
     )
 
 
-def catalog_key(e: Column) -> Column:
+def catalog_key(area_str: Column, e: Column) -> Column:
     """``POI_<area>_<displayname>``, the display name decoded and untrimmed."""
-    return F.concat(
-        F.lit("POI_"), area_text(e), F.lit("_"), F.variant_get(e, "$.displayname", "string")
-    )
+    return F.concat(F.lit("POI_"), area_str, F.lit("_"), F.variant_get(e, "$.displayname", "string"))

@@ -84,13 +84,25 @@ def explode_suggestions(walked: DataFrame) -> DataFrame:
         ).alias("pos", "_z"),
     )
     el = F.col("_z").getField("0")
-    return rows.select(
+    kept = F.col("_z").getField("1") == "keep"
+    staged = rows.select(
         "log_id",
         *extra,
         F.col("pos").cast("int").alias("pos"),
         F.col("_z").getField("1").alias("status"),
         F.coalesce(F.col("_z").getField("2"), F.to_json(el)).alias("element"),
-        F.when(F.col("_z").getField("1") == "keep", sg.catalog_key(el)).alias("key"),
+        F.when(kept, el).alias("_kept"),
+    )
+    # The area is looked up once, then its type once, then the key is composed.
+    staged = staged.withColumn("_area", sg.area_member(F.col("_kept")))
+    staged = staged.withColumn("_kind", F.schema_of_variant(F.col("_area")))
+    return staged.select(
+        "log_id",
+        *extra,
+        "pos",
+        "status",
+        "element",
+        sg.catalog_key(sg.area_text(F.col("_area"), F.col("_kind")), F.col("_kept")).alias("key"),
     )
 
 

@@ -17,10 +17,14 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession, folder: str) -> None:
-    """Add a zip of this package to the session's Python path (once per application)."""
+    """Add a zip of this package to the session's Python path (once per application).
+
+    ``folder`` must be a plain path (a shared mount); with a remote file
+    system the package is expected on the executors already (``--py-files``).
+    """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or "://" in folder:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     os.makedirs(folder, exist_ok=True)

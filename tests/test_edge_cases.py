@@ -321,3 +321,38 @@ def test_top_k_parameter(spark, k):
     )
     got = [(r.rank, r.name) for r in hp.top_places(counted, k).orderBy("rank").collect()]
     assert got == [(1, "a"), (2, "b"), (3, "c")][:k]
+
+
+class _StopAfter:
+    """A client factory that fails its task after a number of batches (a made-up outage)."""
+
+    def __init__(self, inner, batches):
+        self.inner, self.batches = inner, batches
+
+    def __call__(self):
+        client, limit = self.inner(), self.batches
+
+        class Client:
+            sent = 0
+
+            def put_batch(self, entries, ttl, batch_id):
+                if Client.sent >= limit:
+                    raise RuntimeError("store went away")
+                Client.sent += 1
+                client.put_batch(entries, ttl, batch_id)
+
+            def close(self):
+                client.close()
+
+        return Client()
+
+
+def test_interrupted_load_then_resume(spark, tmp_path):
+    entries = spark.createDataFrame([(f"k{i}", str(i)) for i in range(2000)], "key string, value string")
+    folder, progress = str(tmp_path / "store"), str(tmp_path / "progress")
+    factory = kv_store.WriteLogClientFactory(folder)
+    with pytest.raises(Exception):
+        kv_store.publish(entries, _StopAfter(factory, 2), batch_size=100, partitions=4, progress_folder=progress)
+    kv_store.publish(entries, factory, batch_size=100, partitions=4, progress_folder=progress)
+    state = {r.key: (r.value, r.ttl_seconds) for r in kv_store.store_state(spark, folder).collect()}
+    assert state == {f"k{i}": (str(i), 7776000) for i in range(2000)}
