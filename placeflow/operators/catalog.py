@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.functions import suggestions as sg
+from placeflow.functions.reuse import per_context
 
 ENTRY_COLUMNS = ["log_id", "pos", "key", "value"]
 
@@ -27,6 +28,25 @@ def extract_log_payload(log: DataFrame) -> DataFrame:
     return log.select("log_id", "run_date", sg.payload_of(F.col("param")).alias("payload"))
 
 
+@per_context
+def _walk_columns() -> tuple:
+    parsed = {"_v": sg.parsed_payload(F.col("payload"))}
+    elements = {"_el": sg.result_elements(F.col("_v"))}
+    kind = (
+        F.when(F.col("payload").isNull(), F.lit("no_payload"))
+        .when(F.col("_v").isNull(), F.lit("bad_json"))
+        .when(F.col("_el").isNull(), F.lit("no_result"))
+        .otherwise(F.lit("walked"))
+    )
+    walked = {
+        "kind": kind,
+        "_tx": F.when(F.col("_el").isNotNull(), sg.result_texts(F.col("payload"))),
+        "_st": sg.statuses(F.col("_el")),
+    }
+    ends = {"n_elements": F.size(F.col("_el")), "end_pos": sg.walk_end(F.col("_st"))}
+    return parsed, elements, walked, ends
+
+
 def walk_payloads(payloads: DataFrame) -> DataFrame:
     """Per log row: the parsed elements, their texts, statuses and where the walk ends.
 
@@ -34,76 +54,52 @@ def walk_payloads(payloads: DataFrame) -> DataFrame:
     ``_el`` (array of variants), ``_tx`` (array of texts), ``_st`` (array of
     statuses), ``n_elements`` and ``end_pos`` (NULL when no element ends it).
     """
-    parsed = sg.parsed_payload(F.col("payload"))
-    with_parse = payloads.withColumns(
-        {"_v": parsed}
-    ).withColumns(
-        {"_el": sg.result_elements(F.col("_v"))}
-    )
-    kind = (
-        F.when(F.col("payload").isNull(), F.lit("no_payload"))
-        .when(F.col("_v").isNull(), F.lit("bad_json"))
-        .when(F.col("_el").isNull(), F.lit("no_result"))
-        .otherwise(F.lit("walked"))
-    )
+    parsed, elements, walked, ends = _walk_columns()
     return (
-        with_parse.withColumns(
-            {
-                "kind": kind,
-                "_tx": F.when(F.col("_el").isNotNull(), sg.result_texts(F.col("payload"))),
-                "_st": sg.statuses(F.col("_el")),
-            }
-        )
-        .withColumns(
-            {
-                "n_elements": F.size(F.col("_el")),
-                "end_pos": sg.walk_end(F.col("_st")),
-            }
-        )
+        payloads.withColumns(parsed)
+        .withColumns(elements)
+        .withColumns(walked)
+        .withColumns(ends)
         .drop("_v")
     )
 
 
-def explode_suggestions(walked: DataFrame) -> DataFrame:
-    """One row per element before the walk's end: log_id, pos, status, element text.
-
-    Also carries ``key`` (for every row; meaningful for kept rows) and
-    ``run_date`` when present.
-    """
-    extra = ["run_date"] if "run_date" in walked.columns else []
+@per_context
+def _explode_columns() -> tuple:
     limit = F.coalesce(F.col("end_pos"), F.col("n_elements"))
-    rows = walked.where(F.col("kind") == "walked").select(
-        "log_id",
-        *extra,
-        F.posexplode(
-            F.arrays_zip(
-                F.slice(F.col("_el"), 1, limit),
-                F.slice(F.col("_st"), 1, limit),
-                F.slice(F.col("_tx"), 1, limit),
-            )
-        ).alias("pos", "_z"),
-    )
+    generator = F.posexplode(
+        F.arrays_zip(
+            F.slice(F.col("_el"), 1, limit),
+            F.slice(F.col("_st"), 1, limit),
+            F.slice(F.col("_tx"), 1, limit),
+        )
+    ).alias("pos", "_z")
     el = F.col("_z").getField("0")
     kept = F.col("_z").getField("1") == "keep"
-    staged = rows.select(
-        "log_id",
-        *extra,
+    fields = [
         F.col("pos").cast("int").alias("pos"),
         F.col("_z").getField("1").alias("status"),
         F.coalesce(F.col("_z").getField("2"), F.to_json(el)).alias("element"),
         F.when(kept, el).alias("_kept"),
-    )
-    # The area is looked up once, then its type once, then the key is composed.
-    staged = staged.withColumn("_area", sg.area_member(F.col("_kept")))
-    staged = staged.withColumn("_kind", F.schema_of_variant(F.col("_area")))
-    return staged.select(
-        "log_id",
-        *extra,
-        "pos",
-        "status",
-        "element",
-        sg.catalog_key(sg.area_text(F.col("_area"), F.col("_kind")), F.col("_kept")).alias("key"),
-    )
+    ]
+    area = sg.area_member(F.col("_kept"))
+    kind = F.schema_of_variant(F.col("_area"))
+    key = sg.catalog_key(sg.area_text(F.col("_area"), F.col("_kind")), F.col("_kept")).alias("key")
+    return generator, fields, area, kind, key
+
+
+def explode_suggestions(walked: DataFrame) -> DataFrame:
+    """One row per element before the walk's end: log_id, pos, status, element text.
+
+    Also carries ``key`` (for every row; meaningful for kept rows) and
+    ``run_date`` when present.  The key's area is looked up once, then its
+    type once, then the key is composed.
+    """
+    extra = ["run_date"] if "run_date" in walked.columns else []
+    generator, fields, area, kind, key = _explode_columns()
+    rows = walked.where(F.col("kind") == "walked").select("log_id", *extra, generator)
+    staged = rows.select("log_id", *extra, *fields).withColumn("_area", area).withColumn("_kind", kind)
+    return staged.select("log_id", *extra, "pos", "status", "element", key)
 
 
 def key_catalog_entries(exploded: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from placeflow.functions.geo import bd09_conversion_fails, bd09_to_gcj02
 from placeflow.functions.labels import compose_label, is_placeholder_name, split_label
+from placeflow.functions.reuse import per_context
 from placeflow.functions.text import to_double, to_long
 from placeflow.operators.rows import rows_where
 
@@ -103,13 +104,9 @@ def _label(spec: str | tuple[str, str]) -> Column:
     return F.col(spec)
 
 
-def conform_feed(df: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Rename one feed to the common order columns; values are untouched.
-
-    A ``run_date`` column, when present, is carried along.
-    """
-    extra = ["run_date"] if "run_date" in df.columns else []
-    return df.select(
+@per_context
+def _conform_columns(spec: FeedSpec) -> tuple:
+    return (
         F.lit(spec.feed).alias("feed"),
         F.col("order_id"),
         F.col(spec.area).alias("area"),
@@ -119,10 +116,18 @@ def conform_feed(df: DataFrame, spec: FeedSpec) -> DataFrame:
         _label(spec.dest_label).alias("dest_name"),
         F.col(spec.dest_lng).alias("dest_lng"),
         F.col(spec.dest_lat).alias("dest_lat"),
-        *extra,
     )
 
 
+def conform_feed(df: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Rename one feed to the common order columns; values are untouched.
+
+    A ``run_date`` column, when present, is carried along.
+    """
+    extra = ["run_date"] if "run_date" in df.columns else []
+    return df.select(*_conform_columns(spec), *extra)
+
+
 def union_order_feeds(conformed: list[DataFrame]) -> DataFrame:
     """Bag union of conformed feeds; the area becomes text (NULL stays NULL)."""
     out = None
@@ -132,8 +137,9 @@ def union_order_feeds(conformed: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _checked(orders: DataFrame) -> DataFrame:
-    """Add typed fields and the first failing test (``reason``, NULL when valid)."""
+@per_context
+def _check_columns() -> tuple[dict, dict]:
+    """The two stages of validation columns (built once per Spark context)."""
     is_bd09 = F.col("feed") == F.lit("A")
     area_num = to_long(F.col("area"))
     area_ok = F.when(is_bd09, area_num.isNotNull()).otherwise(
@@ -155,33 +161,33 @@ def _checked(orders: DataFrame) -> DataFrame:
         .when(~from_ok, F.lit("bad_origin_label"))
         .when(~to_ok, F.lit("bad_dest_label"))
     )
+    first = {
+        "_area": area_num,
+        "_s_lng": s_lng,
+        "_s_lat": s_lat,
+        "_d_lng": d_lng,
+        "_d_lat": d_lat,
+        "from_name": from_name,
+        "from_address": from_address,
+        "to_name": to_name,
+        "to_address": to_address,
+        "reason": reason,
+    }
     gs_lng, gs_lat = bd09_to_gcj02(F.col("_s_lng"), F.col("_s_lat"))
     gd_lng, gd_lat = bd09_to_gcj02(F.col("_d_lng"), F.col("_d_lat"))
-    return (
-        orders.withColumns(
-            {
-                "_area": area_num,
-                "_s_lng": s_lng,
-                "_s_lat": s_lat,
-                "_d_lng": d_lng,
-                "_d_lat": d_lat,
-                "from_name": from_name,
-                "from_address": from_address,
-                "to_name": to_name,
-                "to_address": to_address,
-                "reason": reason,
-            }
-        )
-        .withColumns(
-            {
-                "from_lng": F.when(is_bd09, gs_lng).otherwise(F.col("_s_lng")),
-                "from_lat": F.when(is_bd09, gs_lat).otherwise(F.col("_s_lat")),
-                "to_lng": F.when(is_bd09, gd_lng).otherwise(F.col("_d_lng")),
-                "to_lat": F.when(is_bd09, gd_lat).otherwise(F.col("_d_lat")),
-            }
-        )
-        .withColumn("area", F.col("_area"))
-    )
+    second = {
+        "from_lng": F.when(is_bd09, gs_lng).otherwise(F.col("_s_lng")),
+        "from_lat": F.when(is_bd09, gs_lat).otherwise(F.col("_s_lat")),
+        "to_lng": F.when(is_bd09, gd_lng).otherwise(F.col("_d_lng")),
+        "to_lat": F.when(is_bd09, gd_lat).otherwise(F.col("_d_lat")),
+    }
+    return first, second
+
+
+def _checked(orders: DataFrame) -> DataFrame:
+    """Add typed fields and the first failing test (``reason``, NULL when valid)."""
+    first, second = _check_columns()
+    return orders.withColumns(first).withColumns(second).withColumn("area", F.col("_area"))
 
 
 def _extra(df: DataFrame) -> list[str]:

@@ -20,6 +20,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeflow.functions.reuse import per_context
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -44,6 +46,7 @@ def partition_day_text() -> Column:
     return F.concat(F.col("year"), F.col("month"), F.col("day"))
 
 
+@per_context
 def partition_date() -> Column:
     """The date the partition columns name; NULL if they do not name one."""
     return F.try_to_date(partition_day_text(), "yyyyMMdd")
@@ -51,7 +54,11 @@ def partition_date() -> Column:
 
 def days_condition(days: Iterable[dt.date]) -> Column:
     """Rows filed under any of ``days``, by their partition columns."""
-    texts = sorted({day_text(d) for d in days})
+    return _days_condition(tuple(sorted({day_text(d) for d in days})))
+
+
+@per_context
+def _days_condition(texts: tuple[str, ...]) -> Column:
     years = sorted({t[:i] for t in texts for i in range(len(t) + 1)})
     day_parts = sorted({t[i:] for t in texts for i in range(len(t) + 1)})
     return (

@@ -97,10 +97,14 @@ def test_store_merge_keeps_latest_load(spark, sf001, tmp_path):
 
 
 def test_incremental_merge_equals_batch_merge(spark, sf001):
+    from placeflow.plans.common import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
     store = None
     for day in [dt.date(2026, 3, 1) + dt.timedelta(days=i) for i in range(14)]:
         store = catalog.merge_catalog_day(store, catalog.daily_poi_catalog(spark, sf001, day), day)
-        store = store.cache()
+        # Each day's table is checkpointed, as a daily job stores it, so lineage stays one day long.
+        store = store.checkpoint(eager=True)
     batch = catalog.catalog_store_merge(spark, sf001)
     assert bag(store.select("key", "last_load_date", "expires_on").collect()) == bag(
         batch.select("key", "last_load_date", "expires_on").collect()
