@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from placeflow.plans.common import (
     resolve_run_date,
 )
 from placeflow.sinks import kv_store
-from placeflow.sinks.snapshot import read_lines, write_lines
+from placeflow.sinks.snapshot import read_lines, write_lines, write_table
 from placeflow.sources.tables import day_text, days_between, read_days
 
 LOG_TABLE = "suggest_log"
@@ -177,6 +178,35 @@ def merge_catalog_day(store_table: DataFrame | None, day_catalog: DataFrame, day
     return kept.unionByName(loaded)
 
 
+def store_version_folder(store_root: str, day: dt.date) -> str:
+    return f"{store_root.rstrip('/')}/loaded={day_text(day)}"
+
+
+def run_catalog_store_merge(
+    spark: SparkSession, root: str, store_root: str, days: list[dt.date], ttl_days: int = 90
+) -> DataFrame:
+    """Upsert each day's catalog into the merged store table, in date order.
+
+    Day d's table is written as its own version (``loaded=<yyyyMMdd>``),
+    computed from the version of day d - 1 (or from nothing before the first
+    load), so rerunning a day rebuilds exactly that day's version and each
+    merge reads one written table instead of a growing lineage.
+    """
+    for day in sorted(days):
+        previous = _stored_version(spark, store_root, day - dt.timedelta(days=1))
+        merged = merge_catalog_day(previous, daily_poi_catalog(spark, root, day), day, ttl_days)
+        write_table(merged, store_version_folder(store_root, day))
+    return spark.read.parquet(store_version_folder(store_root, max(days)))
+
+
+def _stored_version(spark: SparkSession, store_root: str, day: dt.date) -> DataFrame | None:
+    """The merged table as of ``day``, or None before the first load."""
+    try:
+        return spark.read.parquet(store_version_folder(store_root, day))
+    except AnalysisException:
+        return None
+
+
 def catalog_store_merge(
     spark: SparkSession, root: str, start_date=None, end_date=None, ttl_days: int = 90
 ) -> DataFrame:

@@ -147,3 +147,15 @@ def test_odd_sample_runs_every_writing_job(spark, tmp_path):
     assert hot_places.rerun_hot_places_day(spark, odd, out_root=str(tmp_path / "h")).count() >= 0
     assert catalog.write_daily_snapshot(spark, odd, out_root=str(tmp_path / "p")).count() >= 0
     assert trips.normalize_trip_log(spark, odd, out_root=str(tmp_path / "n")).count() >= 0
+
+
+def test_daily_store_merge_job_equals_batch_merge(spark, sf001, tmp_path):
+    days = [dt.date(2026, 3, 1) + dt.timedelta(days=i) for i in range(14)]
+    store_root = str(tmp_path / "store")
+    merged = catalog.run_catalog_store_merge(spark, sf001, store_root, days)
+    batch = catalog.catalog_store_merge(spark, sf001)
+    cols = ["key", "last_load_date", "expires_on"]
+    assert bag(merged.select(*cols).collect()) == bag(batch.select(*cols).collect())
+    # Rerunning the last day rebuilds the same table.
+    again = catalog.run_catalog_store_merge(spark, sf001, store_root, days[-2:])
+    assert bag(again.select(*cols).collect()) == bag(batch.select(*cols).collect())
