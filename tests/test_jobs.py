@@ -159,3 +159,17 @@ def test_daily_store_merge_job_equals_batch_merge(spark, sf001, tmp_path):
     # Rerunning the last day rebuilds the same table.
     again = catalog.run_catalog_store_merge(spark, sf001, store_root, days[-2:])
     assert bag(again.select(*cols).collect()) == bag(batch.select(*cols).collect())
+
+
+def test_place_rank_changes_match_the_two_days(spark, sf001):
+    day, before = dt.date(2026, 3, 5), dt.date(2026, 3, 4)
+    changes = hot_places.place_rank_changes(spark, sf001, day, k=20).collect()
+    today = {(r.direction, r.area, r.name): r.rank for r in hot_places.city_hot_places(spark, sf001, day, k=20).collect()}
+    prior = {(r.direction, r.area, r.name): r.rank for r in hot_places.city_hot_places(spark, sf001, before, k=20).collect()}
+    got = {(r.direction, r.area, r.name): (r.rank, r.previous_rank, r.change, r.rank_gain) for r in changes}
+    want = {}
+    for key in set(today) | set(prior):
+        t, p = today.get(key), prior.get(key)
+        change = "entered" if p is None else "left" if t is None else "stayed"
+        want[key] = (t, p, change, None if t is None or p is None else p - t)
+    assert got == want
