@@ -52,6 +52,10 @@ QUERIES = {
     "normalize_trip_log": trips.normalize_trip_log,
     "override_destinations": trips.override_destinations,
     "collect_per_key": trips.collect_per_key,
+    "export_hot_lines": hot_places.export_hot_lines,
+    "rerun_hot_places_day": hot_places.rerun_hot_places_day,
+    "city_hot_places_backfill": hot_places.city_hot_places_backfill,
+    "place_rank_changes": hot_places.place_rank_changes,
 }
 
 SQL = reference_sql()
@@ -60,7 +64,7 @@ SQL = reference_sql()
 def test_every_reference_sql_has_a_query():
     from placeflow.streaming import publish_stream
 
-    known = set(QUERIES) | {"catalog_publish_stream"}
+    known = set(QUERIES) | {"catalog_publish_stream", "hot_places_stream"}
     assert set(SQL) <= known, set(SQL) - known
     assert publish_stream.catalog_publish_stream
 
@@ -79,3 +83,12 @@ def test_catalog_publish_stream_matches_reference_sql(spark, sample, tmp_path):
     folder = table_folder(sample)
     df = catalog_publish_stream(spark, folder, folder=str(tmp_path / "run"))
     assert_same_bag(df, folder, SQL["catalog_publish_stream"])
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_hot_places_stream_matches_reference_sql(spark, sample, tmp_path):
+    from placeflow.streaming.hot_places_stream import hot_places_stream
+
+    folder = table_folder(sample)
+    df = hot_places_stream(spark, folder, folder=str(tmp_path / "run"))
+    assert_same_bag(df, folder, SQL["hot_places_stream"])
