@@ -173,3 +173,39 @@ def test_place_rank_changes_match_the_two_days(spark, sf001):
         change = "entered" if p is None else "left" if t is None else "stayed"
         want[key] = (t, p, change, None if t is None or p is None else p - t)
     assert got == want
+
+
+def test_streams_take_late_files_after_restart(spark, sf001, tmp_path):
+    """Feeds arrive in two parts (later days first); restarted streams equal the batch jobs."""
+    from placeflow.streaming.publish_stream import catalog_publish_stream
+
+    root = str(tmp_path / "tables")
+    tables = ("taxi_orders", "ride_orders", "pool_orders", "suggest_log", "catalog_lines")
+
+    def land(part_filter):
+        for t in tables:
+            df = spark.read.parquet(f"{sf001}/{t}.parquet")
+            key = "line_id" if t == "catalog_lines" else ("log_id" if t == "suggest_log" else "order_id")
+            df.where(part_filter(df, key)).write.mode("append").parquet(f"{root}/{t}.parquet")
+
+    # First the rows of later days (and odd ids of catalog lines), then the rest.
+    def first(df, key):
+        return (df["day"] >= "08") if "day" in df.columns else (df[key] % 2 == 1)
+
+    land(first)
+    hot_places_stream(spark, root, folder=str(tmp_path / "hs"))
+    poi_catalog_stream(spark, root, folder=str(tmp_path / "cs"))
+    catalog_publish_stream(spark, root, folder=str(tmp_path / "ps"))
+    land(lambda df, key: ~first(df, key))
+
+    hot = hot_places_stream(spark, root, folder=str(tmp_path / "hs"))
+    back = hot_places.hot_places_by_day(spark, root, None)
+    assert bag(hot.select("run_date", *KEY_COLS).collect()) == bag(back.select("run_date", *KEY_COLS).collect())
+
+    cat_rows = poi_catalog_stream(spark, root, folder=str(tmp_path / "cs"))
+    want = catalog.poi_catalog_backfill(spark, root, out_root=str(tmp_path / "b"))
+    assert sorted((r.run_date, r.key) for r in cat_rows.collect()) == sorted((r.run_date, r.key) for r in want.collect())
+
+    store = catalog_publish_stream(spark, root, folder=str(tmp_path / "ps"))
+    final = {r.key: (r.value, r.ttl_seconds) for r in publishing.publish_poi_catalog(spark, root).collect()}
+    assert {r.key: (r.value, r.ttl_seconds) for r in store.collect()} == final
