@@ -209,3 +209,16 @@ def test_streams_take_late_files_after_restart(spark, sf001, tmp_path):
     store = catalog_publish_stream(spark, root, folder=str(tmp_path / "ps"))
     final = {r.key: (r.value, r.ttl_seconds) for r in publishing.publish_poi_catalog(spark, root).collect()}
     assert {r.key: (r.value, r.ttl_seconds) for r in store.collect()} == final
+
+
+def test_hot_places_stream_compacts_its_changelog(spark, sf001, tmp_path):
+    from placeflow.streaming.hot_places_stream import current_state
+
+    folder = str(tmp_path / "s")
+    streamed = hot_places_stream(spark, sf001, folder=folder, max_files_per_trigger=1)
+    before = bag(current_state(spark, folder).collect())
+    compacted = current_state(spark, folder, compact_every=0)
+    assert os.path.isdir(f"{folder}/snapshot")
+    assert bag(compacted.collect()) == before
+    assert bag(current_state(spark, folder).collect()) == before
+    assert streamed.count() > 0
