@@ -46,9 +46,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--end", help="last day of a range")
     parser.add_argument("--redis-host", help="publish to this Redis server instead of a write log")
     parser.add_argument("--redis-port", type=int, default=6379)
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"placeflow {args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"placeflow {args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     report: dict = {"job": args.job}
     if args.job == "city_hot_places":
         days = _days(spark, args)
