@@ -26,22 +26,31 @@ def last_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     return df.groupBy(*keys).agg(pick).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in [*rest, order]])
 
 
-def collect_per_key(df: DataFrame, keys: list[str], order: str, range_bits: int = 20) -> DataFrame:
-    """Per key: how many records it has and the ``order`` values of all of them, ascending.
+def collect_per_key_pieces(df: DataFrame, keys: list[str], order: str, range_bits: int = 20) -> DataFrame:
+    """Per key and range of ``order`` values (``order >> range_bits``): the sorted values in it.
 
-    The lists are built in two steps.  Records are first gathered per key and
-    range of order values (``order >> range_bits``), so a key holding a large
-    share of all records is sorted in many tasks; the sorted pieces cover
-    disjoint ranges, so the second step only orders the pieces by their
-    range and concatenates them.  The final list of a key still lives in one
-    row, so its size is bounded only by that key's record count.
+    With unique order values every row holds at most 2^range_bits of them,
+    so a key holding a large share of all records is spread over many
+    bounded rows and tasks.  Concatenating a key's pieces by ``piece``
+    gives all its values in order.
     """
     piece = F.shiftright(F.col(order), range_bits)
-    pieces = df.groupBy(*keys, piece.alias("_piece")).agg(
-        F.array_sort(F.collect_list(order)).alias("_ids")
-    )
-    merged = pieces.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct("_piece", "_ids"))).alias("_ps")
+    return (
+        df.groupBy(*keys, piece.alias("piece"))
+        .agg(F.array_sort(F.collect_list(order)).alias("ids"))
+        .select(*keys, "piece", F.size("ids").cast("bigint").alias("n"), "ids")
     )
-    ids = F.flatten(F.col("_ps._ids"))
+
+
+def collect_per_key(df: DataFrame, keys: list[str], order: str, range_bits: int = 20) -> DataFrame:
+    """Per key: how many records it has and the ``order`` values of all of them, ascending.
+
+    Built from :func:`collect_per_key_pieces`: the pieces cover disjoint
+    ranges, so the second step only orders a key's pieces and concatenates
+    them.  The final list of a key lives in one row, so its size is bounded
+    only by that key's record count; the pieces are the bounded form.
+    """
+    pieces = collect_per_key_pieces(df, keys, order, range_bits)
+    merged = pieces.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("piece", "ids"))).alias("_ps"))
+    ids = F.flatten(F.col("_ps.ids"))
     return merged.select(*keys, F.size(ids).cast("bigint").alias("n"), ids.alias("ids"))

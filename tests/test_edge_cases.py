@@ -356,3 +356,17 @@ def test_interrupted_load_then_resume(spark, tmp_path):
     kv_store.publish(entries, factory, batch_size=100, partitions=4, progress_folder=progress)
     state = {r.key: (r.value, r.ttl_seconds) for r in kv_store.store_state(spark, folder).collect()}
     assert state == {f"k{i}": (str(i), 7776000) for i in range(2000)}
+
+
+def test_collect_per_key_pieces_are_bounded_and_complete(spark):
+    from placeflow.operators.keyed import collect_per_key, collect_per_key_pieces
+
+    # A hot key with most of the rows, and a cold one; ids are unique.
+    rows = [("hot", i) for i in range(0, 5000)] + [("cold", 7), ("cold", 3)]
+    df = spark.createDataFrame(rows, "k string, id bigint")
+    pieces = collect_per_key_pieces(df, ["k"], "id", range_bits=8).collect()
+    assert max(r.n for r in pieces) <= 256
+    hot = [i for r in sorted((r for r in pieces if r.k == "hot"), key=lambda r: r.piece) for i in r.ids]
+    assert hot == list(range(5000))
+    whole = {r.k: (r.n, list(r.ids)) for r in collect_per_key(df, ["k"], "id", range_bits=8).collect()}
+    assert whole == {"hot": (5000, list(range(5000))), "cold": (2, [3, 7])}
