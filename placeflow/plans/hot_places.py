@@ -262,15 +262,20 @@ def order_feed_quality(spark: SparkSession, root: str) -> DataFrame:
     return checked.groupBy("run_date", "feed", "outcome").agg(F.count(F.lit(1)).alias("orders"))
 
 
-def approx_distinct_places_per_city(spark: SparkSession, root: str, relative_sd: float = 0.01) -> DataFrame:
+def approx_distinct_places_per_city(spark: SparkSession, root: str, lg_config_k: int = 16) -> DataFrame:
     """Per day and city, an estimate of the number of distinct destination names.
 
-    HyperLogLog++ with a 1% standard error, so the estimate stays within 5%
-    with overwhelming probability while the state per group is a fixed few KB.
+    A DataSketches HLL sketch per group: small sets are kept as lists of
+    hash coupons (effectively exact), large ones as 2^16 buckets with a 0.4%
+    standard error, so 5% is about twelve standard errors away.  State per
+    group is bounded (at most 64 KB), partial sketches merge before the
+    shuffle, and sketches of different days could be merged later.
     """
     valid = valid_orders(spark, root, None)
+    # The sketch skips empty strings, but an empty name is a place of its own: prefix every name.
+    name = F.concat(F.lit("#"), F.col("to_name"))
     return valid.groupBy("run_date", "area").agg(
-        F.approx_count_distinct("to_name", relative_sd).cast("double").alias("places_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg(name, lg_config_k)).cast("double").alias("places_estimate")
     )
 
 

@@ -222,3 +222,28 @@ def test_hot_places_stream_compacts_its_changelog(spark, sf001, tmp_path):
     assert bag(compacted.collect()) == before
     assert bag(current_state(spark, folder).collect()) == before
     assert streamed.count() > 0
+
+
+def test_approx_distinct_places_within_five_percent(spark, sf001):
+    from pyspark.sql import functions as F
+
+    est = hot_places.approx_distinct_places_per_city(spark, sf001)
+    exact = (
+        hot_places.valid_orders(spark, sf001, None)
+        .groupBy("run_date", "area")
+        .agg(F.count_distinct("to_name").alias("exact"))
+    )
+    rows = est.join(exact, [est.run_date == exact.run_date, est.area.eqNullSafe(exact.area)], "full_outer").collect()
+    assert rows and all(r.places_estimate is not None and r.exact is not None for r in rows)
+    assert all(abs(r.places_estimate - r.exact) <= 0.05 * r.exact for r in rows)
+
+
+def test_trip_lines_are_valid_or_rejected_never_both(spark, sf001):
+    lines = {r.line_id for r in spark.read.parquet(f"{sf001}/trip_lines.parquet").select("line_id").collect()}
+    valid = {r.line_id for r in trips.read_trip_log(spark, sf001).collect()}
+    rejected = {r.line_id for r in trips.trip_log_rejects(spark, sf001).collect()}
+    assert valid | rejected == lines and not (valid & rejected)
+    lines_ov = {r.line_id for r in spark.read.parquet(f"{sf001}/override_lines.parquet").select("line_id").collect()}
+    bad = {r.line_id for r in trips.override_rejects(spark, sf001).collect()}
+    table = trips.read_overrides(spark, sf001).collect()
+    assert bad <= lines_ov and len({(r.area, r.name) for r in table}) == len(table)
