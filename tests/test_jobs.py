@@ -247,3 +247,22 @@ def test_trip_lines_are_valid_or_rejected_never_both(spark, sf001):
     bad = {r.line_id for r in trips.override_rejects(spark, sf001).collect()}
     table = trips.read_overrides(spark, sf001).collect()
     assert bad <= lines_ov and len({(r.area, r.name) for r in table}) == len(table)
+
+
+def test_trip_log_round_trip(spark):
+    import math
+
+    from placeflow.operators import trips as trp
+
+    for sample in ("sf0.01", "odd"):
+        folder = table_folder(sample)
+        typed = trips.read_trip_log(spark, folder)
+        back = trp.read_trip_log(trips.export_trip_log(spark, folder))
+
+        def rows(df):
+            out = {}
+            for r in df.collect():
+                out[r.line_id] = tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
+            return out
+
+        assert rows(back) == rows(typed), sample
