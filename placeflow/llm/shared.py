@@ -24,6 +24,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+BROADCAST_ROWS = 1_000_000  # narrow rows that every executor can hold
+
+
+def small(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """``df`` marked for a broadcast join if it has at most ``BROADCAST_ROWS`` rows.
+
+    ``df`` has narrow rows and should be ``stored``, so that counting it is
+    cheap.  A larger one is joined by a shuffle.  ``rows`` gives a count that is
+    already known.
+    """
+    return F.broadcast(df) if (df.count() if rows is None else rows) <= BROADCAST_ROWS else df
+
+
 def connected_components(links: DataFrame, name: str = "components") -> DataFrame:
     """Distributed union-find: ``(node, component)`` for every node that has a link.
 
@@ -50,16 +63,17 @@ def connected_components(links: DataFrame, name: str = "components") -> DataFram
                 edges.select("v", "v").distinct()
             )
         before = now
-        edges = stored(_small_stars(_large_stars(edges)), name)
+        edges = stored(_small_stars(_large_stars(edges, now[0]), now[0]), name)
 
 
-def _large_stars(edges: DataFrame) -> DataFrame:
+def _large_stars(edges: DataFrame, rows: int) -> DataFrame:
     both = edges.union(edges.select("v", "u"))
     least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    least = small(least, 2 * rows)
     return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
-def _small_stars(edges: DataFrame) -> DataFrame:
+def _small_stars(edges: DataFrame, rows: int) -> DataFrame:
     least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    hung = edges.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v")
+    hung = edges.join(small(least, rows), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v")
     return hung.union(least).distinct()
