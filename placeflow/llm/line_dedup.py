@@ -16,14 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeflow.llm.shared import connected_components, read_table, stored
+from placeflow.llm.shared import connected_components, read_table, small, stored
 
 SHINGLE = 8  # bytes of a shingle; a power of two
 BANDS = 8
 ROWS = 4  # minima in a band
 SIMILARITY = 0.8
 
-FACTORS = np.random.default_rng(7).integers(1, 2**63, BANDS * ROWS, np.uint64) | np.uint64(1)
+FACTORS = np.random.default_rng(7).integers(1, 2**31, BANDS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
+SLICE_BYTES = 1 << 17  # bytes of lines hashed at once, so that they stay in the processor's cache
 
 
 def _shingle_codes(data: np.ndarray) -> np.ndarray:
@@ -40,55 +41,48 @@ def line_signatures(lines: list[bytes]) -> np.ndarray:
 
     A line shorter than a shingle counts as one shingle, filled with zero bytes.
     """
-    if not lines:
-        return np.empty((0, BANDS), np.int64)
+    bands = np.zeros((len(lines), BANDS), np.uint64)
     lines = [x.ljust(SHINGLE, b"\0") for x in lines]
     lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-    codes = _shingle_codes(np.frombuffer(b"".join(lines), np.uint8))
-    ends = np.cumsum(lengths)
-    # Shingles that run into the next line are left out by ending each line's run early.
-    runs = np.stack([ends - lengths, ends - SHINGLE + 1], axis=1).ravel()
-    runs = runs[:-1]
-    codes ^= codes >> np.uint64(29)
-    bands = np.zeros((len(lines), BANDS), np.uint64)
-    for k, factor in enumerate(FACTORS):
-        mixed = codes * factor
-        mixed ^= mixed >> np.uint64(32)
-        least = np.minimum.reduceat(mixed, runs)[::2]
-        bands[:, k // ROWS] = (bands[:, k // ROWS] ^ least) * np.uint64(0x9E3779B97F4A7C15)
+    slices = np.cumsum(lengths) // SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1), len(lines)] if lines else []
+    for a, b in zip(cuts, cuts[1:]):
+        codes = _shingle_codes(np.frombuffer(b"".join(lines[a:b]), np.uint8))
+        codes = ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
+        ends = np.cumsum(lengths[a:b])
+        # Shingles that run into the next line form runs of their own, which are left out.
+        runs = np.stack([ends - lengths[a:b], ends - SHINGLE + 1], axis=1).ravel()[:-1]
+        mixed = np.empty_like(codes)
+        for k, factor in enumerate(FACTORS):
+            np.multiply(codes, factor, out=mixed)
+            band = bands[a:b, k // ROWS]
+            band += np.minimum.reduceat(mixed, runs)[::2]
+            band *= np.uint64(0x9E3779B97F4A7C15)
+    bands += np.arange(BANDS, dtype=np.uint64)  # bands never agree with one another
     return bands.view(np.int64)
 
 
 def jaccard(a: str, b: str) -> float:
     """Similarity of two lines' shingle sets."""
-    x, y = ({*_shingle_codes(np.frombuffer(t.encode().ljust(SHINGLE, b"\0"), np.uint8)).tolist()} for t in (a, b))
-    return len(x & y) / len(x | y)
-
-
-LINE = pa.struct([("at", pa.int32()), ("digest", pa.int64()), ("bands", pa.list_(pa.int64()))])
+    x, y = (np.unique(_shingle_codes(np.frombuffer(t.encode().ljust(SHINGLE, b"\0"), np.uint8))) for t in (a, b))
+    both = len(np.unique(np.concatenate([x, y])))
+    return (len(x) + len(y) - both) / both
 
 
 def _line_digests(texts: pa.Array) -> pa.Array:
     """Position, digest and bands of every line that is not blank."""
-    found = []
+    places, lines, ends = [], [], [0]
     for t in texts:
-        lines = [(i, x.strip().encode()) for i, x in enumerate((t.as_py() or "").split("\n")) if x.strip()]
-        digests = [int.from_bytes(blake2b(x, digest_size=8).digest(), "little", signed=True) for _, x in lines]
-        bands = line_signatures([x for _, x in lines])
-        found.append(
-            pa.StructArray.from_arrays(
-                [
-                    pa.array([i for i, _ in lines], pa.int32()),
-                    pa.array(digests, pa.int64()),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.arange(len(lines) + 1) * BANDS, pa.int32()), pa.array(bands.ravel())
-                    ),
-                ],
-                fields=list(LINE),
-            )
-        )
-    ends = np.cumsum([0, *map(len, found)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(found or [pa.array([], LINE)]))
+        for i, x in enumerate((t.as_py() or "").split("\n")):
+            if x := x.strip():
+                places.append(i)
+                lines.append(x.encode())
+        ends.append(len(lines))
+    digests = [int.from_bytes(blake2b(x, digest_size=8).digest(), "little", signed=True) for x in lines]
+    starts = pa.array(np.arange(len(lines) + 1) * BANDS, pa.int32())
+    bands = pa.ListArray.from_arrays(starts, pa.array(line_signatures(lines).ravel()))
+    found = [pa.array(places, pa.int32()), pa.array(digests, pa.int64()), bands]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(found, ["at", "digest", "bands"]))
 
 
 def _similarity(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -106,14 +100,11 @@ def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
 
 def _similar_classes(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """``(digest, component)`` for lines that differ from a similar one."""
-    banded = lines.select("digest", F.posexplode("bands").alias("band", "value"))
-    ends = (
-        banded.groupBy("band", "value")
-        .agg(F.min("digest").alias("first"), F.max("digest").alias("last"))
-        .where("first < last")
-    )
+    banded = lines.select("digest", F.explode("bands").alias("band"))
+    ends = banded.groupBy("band").agg(F.min("digest").alias("first"), F.max("digest").alias("last"))
+    ends = stored(ends.where("first < last"), "line-bands")
     links = (
-        banded.join(ends, ["band", "value"])
+        banded.join(small(ends), "band")
         .select("digest", F.explode(F.array("first", "last")).alias("other"))
         .where("digest != other")
         .select(F.greatest("digest", "other").alias("a"), F.least("digest", "other").alias("b"))
@@ -121,9 +112,11 @@ def _similar_classes(lines: DataFrame, docs: DataFrame) -> DataFrame:
     )
     links = stored(links, "line-links")
     # Texts of the linked lines only, each taken from one place where it occurs.
-    wanted = links.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+    wanted = stored(links.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), "linked-lines")
+    n_wanted = wanted.count()
     places = (
-        lines.join(wanted, "digest")
+        lines.select("digest", "doc", "at")
+        .join(small(wanted, n_wanted), "digest")
         .groupBy("digest")
         .agg(F.min(F.struct("doc", "at")).alias("place"))
         .groupBy("place.doc")
@@ -131,7 +124,7 @@ def _similar_classes(lines: DataFrame, docs: DataFrame) -> DataFrame:
     )
     texts = (
         docs.select(F.col("_doc").alias("doc"), F.split("text", "\n", -1).alias("all"))
-        .join(places, "doc")
+        .join(small(places, n_wanted), "doc")
         .select(F.explode(F.transform("places", lambda p: F.struct(p["digest"], F.get("all", p["at"])))).alias("p"))
         .toDF("p")
         .select("p.*")
@@ -168,7 +161,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
         "lines",
     )
     classes = _similar_classes(lines, docs)
-    grouped = lines.drop("bands").join(classes, "digest", "left")
+    grouped = lines.drop("bands").join(small(stored(classes, "line-classes")), "digest", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "digest"))
     place = F.struct("doc_id", "doc", "at")
     first = (
@@ -178,7 +171,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
         .select("component", "first")
     )
     removed = (
-        grouped.join(first, "component")
+        grouped.join(small(stored(first, "first-lines")), "component")
         .where(~place.eqNullSafe(F.col("first")))
         .groupBy(F.col("doc").alias("_doc"))
         .agg(F.collect_set("at").alias("_removed"))
