@@ -101,19 +101,33 @@ def suffix_ranks(values: np.ndarray, covered: int = 1) -> np.ndarray:
     rank[sample] = names + 1
     top = int(rank.max()) + 1
     rest = np.arange(0, n, 3)
-    after_one = s[:n] * top + rank[1 : n + 1]  # byte, then a sampled suffix: for positions 0 and 1 of three
-    after_two = (s[:n] * base + s[1 : n + 1]) * top + rank[2 : n + 2]  # two bytes, for positions 0 and 2
     ones, twos, sample = ones[ones < n], twos[twos < n], sample[sample < n]
     result = np.empty(n, np.int64)
-    result[sample] = np.searchsorted(np.sort(rank[sample]), rank[sample])
-    result[rest] = np.searchsorted(np.sort(after_one[rest]), after_one[rest])
-    result[ones] += np.searchsorted(np.sort(after_one[rest]), after_one[ones])
-    result[twos] += np.searchsorted(np.sort(after_two[rest]), after_two[twos])
-    result[rest] += np.searchsorted(np.sort(after_one[ones]), after_one[rest])
-    result[rest] += np.searchsorted(np.sort(after_two[twos]), after_two[rest])
+    held = np.bincount(rank[sample])
+    result[sample] = (np.cumsum(held) - held)[rank[sample]]
+    # Suffixes at every third position against the others: by a byte and a sampled rank, or two bytes and one.
+    after_one = s[:n] * top + rank[1 : n + 1]
+    rest_less, ones_less, result[ones] = _less(after_one[rest], after_one[ones], result[ones])
+    after_two = (s[:n] * base + s[1 : n + 1]) * top + rank[2 : n + 2]
+    _, twos_less, result[twos] = _less(after_two[rest], after_two[twos], result[twos])
+    result[rest] = rest_less + ones_less + twos_less
     return result
 
 
+def _less(a: np.ndarray, b: np.ndarray, so_far: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each of ``a`` how many of ``a`` and of ``b`` are less; ``so_far`` plus how many of ``a`` are less than ``b``."""
+    keys = np.concatenate([a, b])
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.append(True, keys[1:] != keys[:-1])
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]  # equal keys have the same number below them
+    of_a = np.append(0, np.cumsum(order < len(a)))
+    below = np.empty((2, len(keys)), np.int64)
+    below[0, order] = of_a[first]
+    below[1, order] = first - of_a[first]
+    return below[0, : len(a)], below[1, : len(a)], so_far + below[0, len(a) :]
+
+
 def repeated_starts(texts: list[bytes], copies: np.ndarray) -> list[np.ndarray]:
     """For each text, which of its strings of ``LENGTH`` bytes occur elsewhere in the texts or in a copy."""
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
