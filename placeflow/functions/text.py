@@ -17,14 +17,14 @@ ASCII_SPACE = r"[ \t\n\r\x0B\f]"
 
 NUMBER_PATTERN = (
     rf"^{ASCII_SPACE}*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-    rf"|(?i:nan|inf|infinity)){ASCII_SPACE}*$"
+    rf"|(?i:nan|inf|infinity)){ASCII_SPACE}*\z"
 )
-INTEGER_PATTERN = rf"^{ASCII_SPACE}*[+-]?[0-9]+{ASCII_SPACE}*$"
+INTEGER_PATTERN = rf"^{ASCII_SPACE}*[+-]?[0-9]+{ASCII_SPACE}*\z"
 
 
 def strip_ascii(c: Column) -> Column:
     """Remove leading and trailing ASCII white space (Unicode spaces stay)."""
-    return F.regexp_replace(c, rf"^{ASCII_SPACE}+|{ASCII_SPACE}+$", "")
+    return F.regexp_replace(c, rf"^{ASCII_SPACE}+|{ASCII_SPACE}+\z", "")
 
 
 def is_number_text(c: Column) -> Column:
@@ -46,7 +46,7 @@ def to_double(c: Column) -> Column:
         F.coalesce(
             c.try_cast("double"),
             strip_ascii(c).try_cast("double"),
-            F.lit(float("nan")),
+            F.when(F.lower(c).contains("nan"), F.lit(float("nan"))),
         ),
     )
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from placeflow.plans.common import (
     resolve_run_date,
 )
 from placeflow.sinks import kv_store
-from placeflow.sinks.snapshot import read_lines, write_lines, write_table
+from placeflow.sinks.snapshot import finished_folders, read_lines, write_lines, write_table
 from placeflow.sources.tables import day_text, days_between, read_days
 
 LOG_TABLE = "suggest_log"
@@ -188,23 +187,23 @@ def run_catalog_store_merge(
     """Upsert each day's catalog into the merged store table, in date order.
 
     Day d's table is written as its own version (``loaded=<yyyyMMdd>``),
-    computed from the version of day d - 1 (or from nothing before the first
-    load), so rerunning a day rebuilds exactly that day's version and each
+    computed from the latest earlier version (or from nothing before the
+    first load), so days without a load lose nothing, rerunning a day rebuilds exactly that day's version and each
     merge reads one written table instead of a growing lineage.
     """
     for day in sorted(days):
-        previous = _stored_version(spark, store_root, day - dt.timedelta(days=1))
+        previous = _version_before(spark, store_root, day)
         merged = merge_catalog_day(previous, daily_poi_catalog(spark, root, day), day, ttl_days)
         write_table(merged, store_version_folder(store_root, day))
     return spark.read.parquet(store_version_folder(store_root, max(days)))
 
 
-def _stored_version(spark: SparkSession, store_root: str, day: dt.date) -> DataFrame | None:
-    """The merged table as of ``day``, or None before the first load."""
-    try:
-        return spark.read.parquet(store_version_folder(store_root, day))
-    except AnalysisException:
-        return None
+def _version_before(spark: SparkSession, store_root: str, day: dt.date) -> DataFrame | None:
+    """The merged table of the latest load before ``day``, or None if there is none."""
+    first = f"loaded={day_text(day)}"
+    earlier = [f for f in finished_folders(spark, store_version_folder(store_root, day).replace(first, "loaded=*"))
+               if f.rpartition("/")[2] < first]
+    return spark.read.parquet(earlier[-1]) if earlier else None
 
 
 def catalog_store_merge(

@@ -47,7 +47,10 @@ class StoreClient(Protocol):
         """Set every (key, value) with the expiry, value and expiry in one command each."""
 
     def close(self) -> None:
-        """Flush and release the connection."""
+        """Flush and release the connection after a task's last batch."""
+
+    def discard(self) -> None:
+        """Release the connection after a failure; the task will write its entries again."""
 
 
 @dataclass(frozen=True)
@@ -79,6 +82,8 @@ class _RedisClient:
     def close(self):
         self._conn.close()
 
+    discard = close
+
 
 @dataclass(frozen=True)
 class WriteLogClientFactory:
@@ -114,6 +119,10 @@ class _WriteLogClient:
         self._out.close()
         os.replace(self._pending, os.path.join(self._folder, self._name))
 
+    def discard(self):
+        self._out.close()
+        os.remove(self._pending)
+
 
 WRITE_LOG_SCHEMA = "key string, value string, ttl_seconds bigint, batch bigint, written_at bigint, seq int"
 
@@ -152,7 +161,9 @@ def publish(
     """Upsert ``entries`` (columns key, value; one row per key) into the store.
 
     ``partitions`` caps the number of concurrent writers (and is required
-    with ``progress_folder``, which makes the load resumable).
+    with ``progress_folder``, which makes the load resumable).  Progress
+    belongs to one load: other entries, another expiry or another partition
+    count start from the beginning.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
@@ -164,6 +175,10 @@ def publish(
     if partitions is not None:
         df = df.repartition(partitions, "key")
 
+    if progress_folder is not None:
+        content = df.agg(F.count("*"), F.sum(F.xxhash64("key", "value").cast("decimal(38,0)"))).first()
+        progress_folder = f"{progress_folder}/load-{content[0]}-{content[1]}-{partitions}-{ttl_seconds}"
+
     def send(rows):
         part = TaskContext.get().partitionId()
         marker = None
@@ -183,8 +198,10 @@ def publish(
                     batch = []
             if batch:
                 client.put_batch(batch, ttl_seconds, (part << 32) | n)
-        finally:
-            client.close()
+        except BaseException:
+            getattr(client, "discard", client.close)()
+            raise
+        client.close()
         if marker is not None:
             os.makedirs(local_path(progress_folder), exist_ok=True)
             with open(marker, "w", encoding="utf-8") as out:

@@ -24,6 +24,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(folder).withColumnRenamed("value", "line")
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and whose write finished, in order of their names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
 def write_table(df: DataFrame, folder: str) -> None:
     """Replace ``folder`` with ``df`` as Parquet."""
     df.write.mode("overwrite").parquet(folder)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placeflow.operators import catalog as cat
 from placeflow.sources.tables import partition_date
-from placeflow.streaming.common import read_table_stream, run_folder, run_until_caught_up
+from placeflow.streaming.common import MAX_FILES, read_table_stream, run_folder, run_until_caught_up
 
 
 def catalog_entries_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -27,8 +27,8 @@ def poi_catalog_stream(
     spark: SparkSession,
     root: str,
     folder: str | None = None,
-    max_files_per_trigger: int | None = None,
-    timeout_s: float | None = 1800,
+    max_files_per_trigger: int | None = MAX_FILES,
+    timeout_s: float | None = None,
 ) -> DataFrame:
     """Bring the streaming daily catalogs up to date; return (run_date, key, value)."""
     folder = (folder or run_folder(spark, "poi_catalog_stream", root)).rstrip("/")

@@ -12,6 +12,9 @@ from placeflow.sinks.kv_store import local_path
 from placeflow.sources.tables import table_path
 
 
+MAX_FILES = 1_000  # files in a micro-batch, so that a first load runs in steps that can be resumed
+
+
 def read_table_stream(
     spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from placeflow.operators.kv_lines import read_kv_lines
 from placeflow.sinks import kv_store
-from placeflow.streaming.common import read_table_stream, run_folder, run_until_caught_up
+from placeflow.streaming.common import MAX_FILES, read_table_stream, run_folder, run_until_caught_up
 
 
 def catalog_publish_stream(
@@ -24,8 +24,8 @@ def catalog_publish_stream(
     client_factory=None,
     ttl_seconds: int = kv_store.NINETY_DAYS,
     batch_size: int = kv_store.DEFAULT_BATCH,
-    max_files_per_trigger: int | None = None,
-    timeout_s: float | None = 1800,
+    max_files_per_trigger: int | None = MAX_FILES,
+    timeout_s: float | None = None,
 ) -> DataFrame:
     """Apply every available catalog line to the store; return the store state of the keys seen.
 
