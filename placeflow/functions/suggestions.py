@@ -32,8 +32,17 @@ def payload_of(param: Column) -> Column:
 
 
 def parsed_payload(payload: Column) -> Column:
-    """The payload as a variant; NULL when it is not JSON."""
-    return F.try_parse_json(payload)
+    """The payload as a variant; NULL when it is not JSON.
+
+    The parser ignores text after a complete value.  So the payload is parsed
+    as the first of two array elements: with other text after it, the second
+    one is missing or the array is broken.
+    """
+    pair = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"end"]'))), "$", "array<variant>"
+    )
+    whole = (F.size(pair) == 2) & (F.try_variant_get(F.try_element_at(pair, F.lit(2)), "$", "string") == "end")
+    return F.when(whole, F.try_element_at(pair, F.lit(1)))
 
 
 def result_elements(parsed: Column) -> Column:

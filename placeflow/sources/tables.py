@@ -1,7 +1,9 @@
 """Daily-partitioned input tables.
 
-Every input table is stored as ``<root>/<name>.parquet``.  Order feeds and the
-suggestion log carry ``year``, ``month`` and ``day`` text columns; a row
+Every input table is stored as ``<root>/<name>.parquet``, one file or a folder
+with ``year=/month=/day=`` partitions, or is a catalog table: the root
+``catalog:<database>`` stands for the tables of that database.  Order feeds and
+the suggestion log carry ``year``, ``month`` and ``day`` text columns; a row
 belongs to the day those columns name (late rows included), not to its own
 timestamp.
 
@@ -19,17 +21,38 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from placeflow.functions.reuse import per_context
 
 
+CATALOG = "catalog:"
+PARTITION_COLUMNS = ("year", "month", "day")
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def catalog_table(root: str, name: str) -> str | None:
+    """The catalog's name for the table when ``root`` stands for a database, else None."""
+    return f"{root.removeprefix(CATALOG)}.{name}" if root.startswith(CATALOG) else None
+
+
+def text_partitions(schema: StructType) -> StructType:
+    """The schema with text partition columns, so that month ``03`` is not read as the number 3."""
+    return StructType([
+        StructField(f.name, StringType()) if f.name in PARTITION_COLUMNS else f for f in schema.fields
+    ])
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` under ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    if table := catalog_table(root, name):
+        return spark.table(table)
+    found = spark.read.parquet(table_path(root, name))
+    schema = text_partitions(found.schema)
+    return found if schema == found.schema else spark.read.schema(schema).parquet(table_path(root, name))
 
 
 def day_text(day: dt.date) -> str:

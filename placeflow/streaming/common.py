@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placeflow.plans.common import default_output_root
 from placeflow.sinks.kv_store import local_path
-from placeflow.sources.tables import table_path
+from placeflow.sources.tables import catalog_table, read_table, table_path
 
 
 MAX_FILES = 1_000  # files in a micro-batch, so that a first load runs in steps that can be resumed
@@ -23,11 +23,13 @@ def read_table_stream(
     A table stored as a folder streams its files as they arrive; a table
     stored as a single file is picked out of ``root`` by name.
     """
-    path = table_path(root, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if table := catalog_table(root, name):
+        return reader.table(table)
+    path = table_path(root, name)
+    reader = reader.schema(read_table(spark, root, name).schema)
     if "://" not in path and not os.path.isdir(local_path(path)):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
