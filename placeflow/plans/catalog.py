@@ -18,13 +18,12 @@ from placeflow.operators.kv_lines import read_kv_lines
 from placeflow.operators.keyed import last_per_key
 from placeflow.plans.common import (
     default_output_root,
-    ensure_checkpoint_dir,
     fresh_folder,
     resolve_range,
     resolve_run_date,
 )
 from placeflow.sinks import kv_store
-from placeflow.sinks.snapshot import finished_folders, read_lines, write_lines, write_table
+from placeflow.sinks.snapshot import finished_folders, read_lines, write_lines, write_table, written
 from placeflow.sources.tables import day_text, days_between, read_days
 
 LOG_TABLE = "suggest_log"
@@ -126,17 +125,23 @@ def catalog_folder(out_root: str, day: dt.date) -> str:
 def run_daily_poi_catalog(spark: SparkSession, root: str, out_root: str, days: list[dt.date]) -> DataFrame:
     """Build and write ``poilist.<day>`` for each day; return the catalog rows with ``run_date``.
 
-    All days are computed in one pass and checkpointed to the shared folder;
-    each day's folder is then written from that result, so a rerun of one
-    day replaces only that day's folder.
+    All days are computed in one pass and written once to the shared folder;
+    each day's folder is then made from its own partition of that result, so
+    a rerun of one day replaces only that day's folder.
     """
-    ensure_checkpoint_dir(spark)
-    by_day = cat.catalog_per_key(entries(spark, root, days), by=["run_date"]).checkpoint(eager=True)
+    by_day = cat.catalog_per_key(entries(spark, root, days), by=["run_date"])
+    by_day = written(by_day, fresh_folder(spark, "catalog_days"), "run_date")
     for day in days:
         write_lines(catalog_lines(by_day.where(F.col("run_date") == F.lit(day))), catalog_folder(out_root, day))
     return by_day
 
 
+def write_daily_poi_catalog(spark: SparkSession, root: str, run_date=None, out_root: str | None = None) -> DataFrame:
+    """The daily job: write the day's ``poilist`` lines and return the catalog rows."""
+    out_root = out_root or default_output_root(spark, "poi_catalog")
+    return run_daily_poi_catalog(spark, root, out_root, [resolve_run_date(spark, run_date)]).select("key", "value")
+
+
 def write_daily_snapshot(spark: SparkSession, root: str, run_date=None, out_root: str | None = None) -> DataFrame:
     """Replace the day's ``poilist`` folder with its catalog lines; return the lines read back."""
     day = resolve_run_date(spark, run_date)
@@ -159,71 +164,56 @@ def poi_catalog_backfill(
     return run_daily_poi_catalog(spark, root, out_root, days).select("run_date", "key", "value")
 
 
-def merge_catalog_day(store_table: DataFrame | None, day_catalog: DataFrame, day: dt.date, ttl_days: int = 90) -> DataFrame:
-    """Upsert one day's catalog into the merged store table.
+def latest_loads(spark: SparkSession, root: str, days: list[dt.date], ttl_days: int = 90) -> DataFrame:
+    """What the store holds of the catalogs of ``days`` after loading them in date order.
 
-    Keys of the day take its value, ``last_load_date = day`` and
-    ``expires_on = day + ttl_days``; other keys keep theirs.  A rerun of the
-    same day gives the same table.
+    Later loads overwrite, so a key keeps the value of its latest load.
     """
-    loaded = day_catalog.select(
-        "key", "value",
-        F.lit(day).alias("last_load_date"),
-        F.date_add(F.lit(day), ttl_days).alias("expires_on"),
+    by_day = cat.catalog_per_key(entries(spark, root, days), by=["run_date"])
+    return by_day.groupBy("key").agg(F.max(F.struct("run_date", "value")).alias("_l")).select(
+        "key",
+        F.col("_l.value").alias("value"),
+        F.col("_l.run_date").alias("last_load_date"),
+        F.date_add(F.col("_l.run_date"), ttl_days).alias("expires_on"),
     )
-    if store_table is None:
-        return loaded
-    kept = store_table.join(loaded.select("key"), "key", "left_anti")
-    return kept.unionByName(loaded)
 
 
-def store_version_folder(store_root: str, day: dt.date) -> str:
-    return f"{store_root.rstrip('/')}/loaded={day_text(day)}"
+def merge_loads(store_table: DataFrame, loads: DataFrame) -> DataFrame:
+    """Upsert ``loads`` into the store table: a key's latest load date wins, and a repeated load its earlier run."""
+    both = store_table.withColumn("_new", F.lit(0)).unionByName(loads.withColumn("_new", F.lit(1)))
+    latest = F.max(F.struct("last_load_date", "_new", "value", "expires_on"))
+    return both.groupBy("key").agg(latest.alias("_l")).select(
+        "key", *[F.col(f"_l.{c}").alias(c) for c in ("value", "last_load_date", "expires_on")]
+    )
 
 
 def run_catalog_store_merge(
     spark: SparkSession, root: str, store_root: str, days: list[dt.date], ttl_days: int = 90
 ) -> DataFrame:
-    """Upsert each day's catalog into the merged store table, in date order.
+    """Upsert the catalogs of ``days`` into the merged store table under ``store_root``.
 
-    Day d's table is written as its own version (``loaded=<yyyyMMdd>``),
-    computed from the latest earlier version (or from nothing before the
-    first load), so days without a load lose nothing, rerunning a day rebuilds exactly that day's version and each
-    merge reads one written table instead of a growing lineage.
+    Each run reads the newest finished version of the table and writes the
+    next one (``version=<number>``), whatever the number of days.  Running
+    days again, also after later ones, gives the same table.
     """
-    for day in sorted(days):
-        previous = _version_before(spark, store_root, day)
-        merged = merge_catalog_day(previous, daily_poi_catalog(spark, root, day), day, ttl_days)
-        write_table(merged, store_version_folder(store_root, day))
-    return spark.read.parquet(store_version_folder(store_root, max(days)))
-
-
-def _version_before(spark: SparkSession, store_root: str, day: dt.date) -> DataFrame | None:
-    """The merged table of the latest load before ``day``, or None if there is none."""
-    first = f"loaded={day_text(day)}"
-    earlier = [f for f in finished_folders(spark, store_version_folder(store_root, day).replace(first, "loaded=*"))
-               if f.rpartition("/")[2] < first]
-    return spark.read.parquet(earlier[-1]) if earlier else None
+    store_root = store_root.rstrip("/")
+    versions = finished_folders(spark, f"{store_root}/version=*")
+    merged = latest_loads(spark, root, days, ttl_days)
+    number = 1
+    if versions:
+        merged = merge_loads(spark.read.parquet(versions[-1]), merged)
+        number += int(versions[-1].rpartition("=")[2])
+    folder = f"{store_root}/version={number:08d}"
+    write_table(merged, folder)
+    return spark.read.parquet(folder)
 
 
 def catalog_store_merge(
-    spark: SparkSession, root: str, start_date=None, end_date=None, ttl_days: int = 90
+    spark: SparkSession, root: str, start_date=None, end_date=None, ttl_days: int = 90, store_root: str | None = None
 ) -> DataFrame:
-    """The store table after loading each day's catalog of a range in date order.
-
-    Loading days in order and letting later loads overwrite is the same as
-    keeping, per key, the entry of its latest load; that is computed in one
-    aggregation over the daily catalogs instead of one merge per day.
-    """
-    start, end = resolve_range(spark, start_date, end_date)
-    by_day = cat.catalog_per_key(entries(spark, root, days_between(start, end)), by=["run_date"])
-    latest = F.max(F.struct("run_date", "value"))
-    return by_day.groupBy("key").agg(latest.alias("_l")).select(
-        "key",
-        F.col("_l.value").alias("value"),
-        F.col("_l.run_date").alias("last_load_date"),
-        F.date_add(F.col("_l.run_date"), ttl_days).alias("expires_on"),
-    )
+    """The store table after loading each day's catalog of a range; a new table unless ``store_root`` names one."""
+    days = days_between(*resolve_range(spark, start_date, end_date))
+    return run_catalog_store_merge(spark, root, store_root or fresh_folder(spark, "catalog_store"), days, ttl_days)
 
 
 def daily_catalog_to_store(

@@ -84,13 +84,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder + "/rdd-checkpoints")
-
-
 def default_output_root(spark: SparkSession, job: str) -> str:
     """``<shared folder>/placeflow/<job>``: the output root of a job given none."""
     return f"{shared_folder(spark)}/placeflow/{job}"

@@ -12,6 +12,7 @@ range of days or every day.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,17 +22,19 @@ from placeflow.operators import hot_places as hp
 from placeflow.operators import orders as ords
 from placeflow.plans.common import (
     default_output_root,
-    ensure_checkpoint_dir,
+    fresh_folder,
     resolve_range,
     resolve_run_date,
 )
-from placeflow.sinks.snapshot import write_lines, write_table
+from placeflow.sinks.snapshot import write_lines, written
 from placeflow.functions.geo import bd09_to_gcj02
 from placeflow.functions.labels import compose_label, split_label
 from placeflow.functions.text import to_double
 from placeflow.sources.tables import day_text, days_between, read_days
 from placeflow.sources.tables import scan_day as scan_table_day
 
+log = logging.getLogger(__name__)
+
 FEED_ORDER = ("A", "B", "C")
 
 
@@ -349,26 +352,23 @@ def place_rank_changes(spark: SparkSession, root: str, run_date=None, k: int = h
 
 @dataclass
 class HotPlacesReport:
-    """What a run wrote and counted."""
+    """What a run wrote and counted; ``ranked`` holds the written rows with their ``run_date``."""
 
     folders: list[str]
     valid_orders: int
     from_kept: int
     to_kept: int
+    ranked: DataFrame
 
 
 def _write_days(ranked: DataFrame, out_root: str, days: list[dt.date]) -> list[str]:
-    """Write each day's line files and typed rows, replacing that day's earlier output."""
+    """Write each day's line files, replacing that day's earlier output."""
     folders = []
     for day in days:
-        day_rows = ranked.where(F.col("run_date") == F.lit(day)).drop("run_date")
-        base = f"{out_root.rstrip('/')}/{day_text(day)}"
         for direction in ("from", "to"):
-            lines = hp.hot_lines(day_rows.where(F.col("direction") == direction)).select("line")
-            write_lines(lines, f"{base}.{direction}")
-            folders.append(f"{base}.{direction}")
-        write_table(day_rows, f"{base}.ranked")
-        folders.append(f"{base}.ranked")
+            rows = ranked.where((F.col("run_date") == F.lit(day)) & (F.col("direction") == direction))
+            folders.append(f"{out_root.rstrip('/')}/{day_text(day)}.{direction}")
+            write_lines(hp.hot_lines(rows).select("line"), folders[-1])
     return folders
 
 
@@ -382,12 +382,11 @@ def run_city_hot_places(
 ) -> HotPlacesReport:
     """Compute, write and report the hot places of each of ``days``.
 
-    The ranked result (at most k rows per city, direction and day) is
-    checkpointed once to the shared folder and then written per day and
-    direction.  The stage counts are observed on the way, without a second
-    pass over the orders.
+    The ranked result (at most k rows per city, direction and day) is written
+    once to the shared folder; each line file is made from its own partition
+    of it.  The stage counts are observed on the way, without a second pass
+    over the orders, and logged.
     """
-    ensure_checkpoint_dir(spark)
     observed = Observation("hot_places_stages")
     valid = valid_orders(spark, root, days)
     o_lng, o_lat = ("to_lng", "to_lat") if origin_position == "destination" else ("from_lng", "from_lat")
@@ -397,28 +396,36 @@ def run_city_hot_places(
         F.count_if(ords.endpoint_kept(F.col("from_name"), F.col(o_lng), F.col(o_lat))).alias("from_kept"),
         F.count_if(ords.endpoint_kept(F.col("to_name"), F.col("to_lng"), F.col("to_lat"))).alias("to_kept"),
     )
-    ranked = ranked_places(valid, k, origin_position, by=["run_date"]).checkpoint(eager=True)
-    metrics = observed.get
-    folders = _write_days(ranked, out_root, days)
-    return HotPlacesReport(
-        folders=folders,
-        valid_orders=int(metrics.get("valid_orders", 0)),
-        from_kept=int(metrics.get("from_kept", 0)),
-        to_kept=int(metrics.get("to_kept", 0)),
-    )
+    ranked = ranked_places(valid, k, origin_position, by=["run_date"])
+    ranked = written(ranked, fresh_folder(spark, "ranked_places"), "run_date", "direction")
+    counts = {name: int(observed.get.get(name, 0)) for name in ("valid_orders", "from_kept", "to_kept")}
+    log.info("hot places of %s to %s: %s", min(days), max(days), counts)
+    return HotPlacesReport(folders=_write_days(ranked, out_root, days), ranked=ranked, **counts)
+
+
+def _written_day(spark: SparkSession, root: str, run_date, out_root: str | None, job: str, **options) -> DataFrame:
+    out_root = out_root or default_output_root(spark, job)
+    report = run_city_hot_places(spark, root, out_root, [resolve_run_date(spark, run_date)], **options)
+    return report.ranked.select(*hp.RANKED_COLUMNS)
+
+
+def write_city_hot_places(
+    spark: SparkSession, root: str, run_date=None, out_root: str | None = None, k: int = hp.DEFAULT_TOP_K
+) -> DataFrame:
+    """The daily job: write the day's ``.from`` and ``.to`` files, log the stage counts, return the ranked rows."""
+    return _written_day(spark, root, run_date, out_root, "city_hot_places", k=k)
 
 
-def read_written_day(spark: SparkSession, out_root: str, day: dt.date) -> DataFrame:
-    """The typed rows a run wrote for ``day``."""
-    return spark.read.parquet(f"{out_root.rstrip('/')}/{day_text(day)}.ranked").select(*hp.RANKED_COLUMNS)
+def write_city_hot_places_own_coords(
+    spark: SparkSession, root: str, run_date=None, out_root: str | None = None, k: int = hp.DEFAULT_TOP_K
+) -> DataFrame:
+    """The daily job with each origin at its own position, written to an output root of its own."""
+    return _written_day(spark, root, run_date, out_root, "city_hot_places_own_coords", k=k, origin_position="own")
 
 
 def rerun_hot_places_day(spark: SparkSession, root: str, run_date=None, out_root: str | None = None) -> DataFrame:
-    """Recompute one day and replace its output whole; return the rows read back."""
-    day = resolve_run_date(spark, run_date)
-    out_root = out_root or default_output_root(spark, "city_hot_places")
-    run_city_hot_places(spark, root, out_root, [day])
-    return read_written_day(spark, out_root, day)
+    """Recompute one day and replace its output whole; return the ranked rows."""
+    return write_city_hot_places(spark, root, run_date, out_root)
 
 
 def city_hot_places_backfill(
@@ -429,12 +436,6 @@ def city_hot_places_backfill(
     All days are computed in one pass (grouping by ``run_date``), and each
     day's output replaces only that day's folders.
     """
-    start, end = resolve_range(spark, start_date, end_date)
-    days = days_between(start, end)
+    days = days_between(*resolve_range(spark, start_date, end_date))
     out_root = out_root or default_output_root(spark, "city_hot_places")
-    run_city_hot_places(spark, root, out_root, days)
-    rows = None
-    for day in days:
-        one = read_written_day(spark, out_root, day).select(F.lit(day).alias("run_date"), "*")
-        rows = one if rows is None else rows.unionByName(one)
-    return rows
+    return run_city_hot_places(spark, root, out_root, days).ranked.select("run_date", *hp.RANKED_COLUMNS)

@@ -138,7 +138,7 @@ def local_path(folder: str) -> str:
 
 def read_write_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every recorded write of finished tasks under ``folder``."""
-    return spark.read.schema(WRITE_LOG_SCHEMA).json(f"{folder.rstrip('/')}/writes-*.jsonl")
+    return spark.read.schema(WRITE_LOG_SCHEMA).option("pathGlobFilter", "writes-*.jsonl").json(folder)
 
 
 def store_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,6 +179,9 @@ def publish(
         content = df.agg(F.count("*"), F.sum(F.xxhash64("key", "value").cast("decimal(38,0)"))).first()
         progress_folder = f"{progress_folder}/load-{content[0]}-{content[1]}-{partitions}-{ttl_seconds}"
 
+    if isinstance(client_factory, WriteLogClientFactory):
+        os.makedirs(local_path(client_factory.folder), exist_ok=True)  # a load without entries has a log too
+
     def send(rows):
         part = TaskContext.get().partitionId()
         marker = None

@@ -31,6 +31,15 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(f.getPath().getParent().toString() for f in found or [])
 
 
+def written(df: DataFrame, folder: str, *by: str) -> DataFrame:
+    """``df`` written once, partitioned ``by`` columns, and read back.
+
+    Outputs made from the result read only their own partitions.
+    """
+    df.write.mode("overwrite").partitionBy(*by).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(df.columns)
+
+
 def write_table(df: DataFrame, folder: str) -> None:
     """Replace ``folder`` with ``df`` as Parquet."""
     df.write.mode("overwrite").parquet(folder)

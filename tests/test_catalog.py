@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from conftest import table_folder
+from placeflow.operators.catalog import walk_payloads
 from placeflow.plans import catalog
 
 RUN_DATE = dt.date(2026, 3, 5)
@@ -174,3 +175,10 @@ def test_dedup_catalog_and_conflicts(spark, sample):
         r.key: (r.elements, r.distinct_values) for r in catalog.catalog_key_conflicts(spark, folder).collect()
     }
     assert got_conflicts == want_conflicts
+
+
+@pytest.mark.parametrize("tail", [" junk", ", {}", "], [1", ""])
+def test_text_after_a_payload_makes_it_malformed(spark, tail):
+    payload = '{"result": []}' + tail  # made up for the test
+    rows = spark.createDataFrame([(1, payload)], "log_id long, payload string")
+    assert walk_payloads(rows).first().kind == ("bad_json" if tail else "walked") == model_walk(payload)[0]

@@ -6,9 +6,10 @@ import datetime as dt
 import os
 
 from compare import bag
+from pyspark.sql import functions as F
 from conftest import table_folder
 from placeflow.plans import catalog, hot_places, publishing, trips
-from placeflow.sinks.snapshot import read_lines
+from placeflow.sinks.snapshot import read_lines, write_lines
 from placeflow.streaming.catalog_stream import poi_catalog_stream
 from placeflow.streaming.hot_places_stream import hot_places_stream
 
@@ -45,10 +46,12 @@ def test_rerun_replaces_the_day(spark, sf001, tmp_path):
     day = dt.date(2026, 3, 5)
     # An earlier run for another day and a stale file for this day.
     hot_places.run_city_hot_places(spark, sf001, out, [dt.date(2026, 3, 6)])
-    os.makedirs(f"{out}/20260305.ranked", exist_ok=True)
+    write_lines(spark.range(3).select(F.lit("left by an earlier run").alias("line")), f"{out}/20260305.from")
     again = hot_places.rerun_hot_places_day(spark, sf001, day, out_root=out)
     assert bag(again.collect()) == bag(hot_places.city_hot_places(spark, sf001, day).collect())
-    assert os.path.isdir(f"{out}/20260306.from")
+    lines = hot_places.export_hot_lines(spark, sf001, day).where("direction = 'from'").select("line")
+    assert bag(read_lines(spark, f"{out}/20260305.from").collect()) == bag(lines.collect())
+    assert read_lines(spark, f"{out}/20260306.from").count() > 0
 
 
 def test_day_without_orders_writes_empty_folders(spark, sf001, tmp_path):
@@ -96,19 +99,14 @@ def test_store_merge_keeps_latest_load(spark, sf001, tmp_path):
     assert all(v.expires_on == v.last_load_date + dt.timedelta(days=90) for v in merged.values())
 
 
-def test_incremental_merge_equals_batch_merge(spark, sf001):
-    from placeflow.plans.common import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    store = None
-    for day in [dt.date(2026, 3, 1) + dt.timedelta(days=i) for i in range(14)]:
-        store = catalog.merge_catalog_day(store, catalog.daily_poi_catalog(spark, sf001, day), day)
-        # Each day's table is checkpointed, as a daily job stores it, so lineage stays one day long.
-        store = store.checkpoint(eager=True)
-    batch = catalog.catalog_store_merge(spark, sf001)
-    assert bag(store.select("key", "last_load_date", "expires_on").collect()) == bag(
-        batch.select("key", "last_load_date", "expires_on").collect()
-    )
+def test_daily_merges_equal_one_merge_of_all_days(spark, sf001, tmp_path):
+    days = [dt.date(2026, 3, d) for d in (1, 2, 5)]
+    want = bag(catalog.latest_loads(spark, sf001, days).collect())
+    for day in days:
+        merged = catalog.run_catalog_store_merge(spark, sf001, str(tmp_path), [day])
+    assert bag(merged.collect()) == want
+    # An early day loaded again does not replace what later days loaded.
+    assert bag(catalog.run_catalog_store_merge(spark, sf001, str(tmp_path), days[:1]).collect()) == want
 
 
 def test_daily_catalog_to_store(spark, sf001, tmp_path):
@@ -144,21 +142,12 @@ def test_trip_documents_parse_as_json(spark, sf001, tmp_path):
 
 def test_odd_sample_runs_every_writing_job(spark, tmp_path):
     odd = table_folder("odd")
-    assert hot_places.rerun_hot_places_day(spark, odd, out_root=str(tmp_path / "h")).count() >= 0
-    assert catalog.write_daily_snapshot(spark, odd, out_root=str(tmp_path / "p")).count() >= 0
-    assert trips.normalize_trip_log(spark, odd, out_root=str(tmp_path / "n")).count() >= 0
-
-
-def test_daily_store_merge_job_equals_batch_merge(spark, sf001, tmp_path):
-    days = [dt.date(2026, 3, 1) + dt.timedelta(days=i) for i in range(14)]
-    store_root = str(tmp_path / "store")
-    merged = catalog.run_catalog_store_merge(spark, sf001, store_root, days)
-    batch = catalog.catalog_store_merge(spark, sf001)
-    cols = ["key", "last_load_date", "expires_on"]
-    assert bag(merged.select(*cols).collect()) == bag(batch.select(*cols).collect())
-    # Rerunning the last day rebuilds the same table.
-    again = catalog.run_catalog_store_merge(spark, sf001, store_root, days[-2:])
-    assert bag(again.select(*cols).collect()) == bag(batch.select(*cols).collect())
+    hot = hot_places.rerun_hot_places_day(spark, odd, out_root=str(tmp_path / "h"))
+    assert bag(hot.collect()) == bag(hot_places.city_hot_places(spark, odd).collect())
+    lines = catalog.write_daily_snapshot(spark, odd, out_root=str(tmp_path / "p"))
+    assert bag(lines.collect()) == bag(catalog.export_catalog_lines(spark, odd).collect())
+    trip_lines = trips.normalize_trip_log(spark, odd, out_root=str(tmp_path / "n"))
+    assert trip_lines.count() == trips.read_trip_log(spark, odd).count()
 
 
 def test_place_rank_changes_match_the_two_days(spark, sf001):
