@@ -4,7 +4,8 @@
         city_hot_places --tables /data/tables --out /data/out/city_daily
 
 The run date is taken from ``--date``, else from the job configuration
-(``spark.placeflow.runDate``), else the default day.
+(``spark.placeflow.runDate``).  A daily job without either stops before it
+replaces anything.
 """
 
 from __future__ import annotations
@@ -20,12 +21,17 @@ if __package__ in (None, ""):
 
 from pyspark.sql import SparkSession
 
-from placeflow.plans import catalog, hot_places, publishing, trips
-from placeflow.plans.common import resolve_range, resolve_run_date
+from placeflow.plans import catalog, daily_tables, hot_places, publishing, serving, trips
+from placeflow.plans.common import RUN_DATE_KEY, resolve_range, resolve_run_date
 from placeflow.sinks import kv_store
 from placeflow.sources.tables import days_between
 
 
+DAILY_JOBS = ("city_hot_places", "city_hot_places_own_coords", "poi_catalog", "serving_refresh")
+OTHER_JOBS = ("daily_tables", "publish_catalog", "trip_documents", "override_table")
+NEED_OUTPUT = (*DAILY_JOBS, "daily_tables", "trip_documents")
+
+
 def _days(spark: SparkSession, args) -> list[dt.date]:
     if args.start or args.end:
         start, end = resolve_range(spark, args.start, args.end)
@@ -37,9 +43,9 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="placeflow")
     parser.add_argument(
         "job",
-        choices=["city_hot_places", "poi_catalog", "publish_catalog", "trip_documents", "override_table"],
+        choices=[*DAILY_JOBS, *OTHER_JOBS],
     )
-    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
+    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs, or catalog:<database>")
     parser.add_argument("--out", help="output root")
     parser.add_argument("--date", help="run date, yyyy-MM-dd or yyyyMMdd")
     parser.add_argument("--start", help="first day of a range")
@@ -48,25 +54,36 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--redis-port", type=int, default=6379)
     parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
+    if args.job in NEED_OUTPUT and not args.out:
+        parser.error(f"{args.job} needs --out")
 
     builder = SparkSession.builder.appName(f"placeflow {args.job}")
     if not args.ui:
         builder = builder.config("spark.ui.enabled", "false")
-    spark = builder.getOrCreate()
+    # Payloads may repeat a key; the last one counts.
+    spark = builder.config("spark.sql.variant.allowDuplicateKeys", "true").getOrCreate()
+    if args.job in DAILY_JOBS and not (args.date or args.start or args.end or spark.conf.get(RUN_DATE_KEY, None)):
+        parser.error(f"{args.job} needs a date: --date, --start and --end, or {RUN_DATE_KEY}")
+    factory = kv_store.RedisClientFactory(args.redis_host, args.redis_port) if args.redis_host else None
     report: dict = {"job": args.job}
-    if args.job == "city_hot_places":
+    if args.job in ("city_hot_places", "city_hot_places_own_coords"):
         days = _days(spark, args)
-        r = hot_places.run_city_hot_places(spark, args.tables, args.out, days)
+        position = "own" if args.job.endswith("own_coords") else "destination"
+        r = hot_places.run_city_hot_places(spark, args.tables, args.out, days, origin_position=position)
         report |= {"days": [str(d) for d in days], "valid_orders": r.valid_orders,
                    "from_kept": r.from_kept, "to_kept": r.to_kept, "folders": r.folders}
     elif args.job == "poi_catalog":
         days = _days(spark, args)
         catalog.run_daily_poi_catalog(spark, args.tables, args.out, days)
         report |= {"days": [str(d) for d in days]}
+    elif args.job == "serving_refresh":
+        for day in _days(spark, args):
+            made = serving.daily_serving_refresh(spark, args.tables, day, args.out, factory).collect()
+            report[str(day)] = {r.output: r.entries for r in made}
+    elif args.job == "daily_tables":
+        landed = daily_tables.load_daily_partitions(spark, args.tables, out_root=args.out)
+        report |= {"partitions": landed.count()}
     elif args.job == "publish_catalog":
-        factory = None
-        if args.redis_host:
-            factory = kv_store.RedisClientFactory(args.redis_host, args.redis_port)
         report |= {"keys": publishing.publish_poi_catalog(spark, args.tables, factory).count()}
     elif args.job == "trip_documents":
         docs = trips.trip_serving_documents(spark, args.tables, args.out)

@@ -3,12 +3,26 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 
+from placeflow import cli
 from placeflow.plans import catalog, hot_places, serving
 
 
+@pytest.mark.parametrize("job", [["serving_refresh"], ["serving_refresh", "--out", "unused"]])
+def test_launcher_needs_an_output_and_a_date(spark, sf001, job):
+    with pytest.raises(SystemExit):
+        cli.main([*job, "--tables", sf001])
+
+
+def test_launcher_refreshes_the_serving_data(spark, sf001, tmp_path, capsys):
+    cli.main(["serving_refresh", "--tables", sf001, "--out", str(tmp_path), "--date", "2026-03-05"])
+    made = json.loads(capsys.readouterr().out.splitlines()[-1])["2026-03-05"]
+    assert set(made) == {"20260305.from", "20260305.to", "poilist.20260305", "store"} and min(made.values()) > 0
+
+
 @pytest.mark.parametrize("day", [dt.date(2026, 3, 5), dt.date(2030, 1, 1)])
 def test_serving_refresh_counts_what_it_wrote(spark, sf001, tmp_path, day):
     name = f"{day:%Y%m%d}"
