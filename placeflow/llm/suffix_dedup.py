@@ -15,6 +15,10 @@ thirds of the positions get names in sorted order, the names are sorted
 recursively until they cover ``LENGTH`` bytes, and the remaining suffixes are
 merged by their first byte and the rank of what follows.  Neighbours in that
 order that agree in ``LENGTH`` bytes are repeats.
+
+An anchor with more different segments than a block should hold, such as a
+passage that very many documents quote, has no block.  Its strings are dealt
+out one by one, by a digest of all their bytes, and counted.
 """
 
 from __future__ import annotations
@@ -85,14 +89,14 @@ def suffix_ranks(values: np.ndarray, covered: int = 1) -> np.ndarray:
     """Rank of each suffix: how many suffixes are smaller.
 
     Suffixes are equal if they agree in ``LENGTH`` bytes; a value stands for
-    ``covered`` bytes.  Values are positive and below 2**20.
+    ``covered`` bytes.  Values are positive and below 2**31.
     """
     n = len(values)
     s = np.concatenate([values, np.zeros(3, np.int64)])
     base = int(s.max()) + 1
     ones, twos = np.arange(1, n + 1, 3), np.arange(2, n + 1, 3)
     sample = np.concatenate([ones, twos])
-    triples = (s[sample] * base + s[np.minimum(sample + 1, n)]) * base + s[np.minimum(sample + 2, n)]
+    triples = _packed(s[sample], s[np.minimum(sample + 1, n)], base, s[np.minimum(sample + 2, n)], base)
     distinct, names = np.unique(triples, return_inverse=True)
     if len(distinct) < len(sample) and 3 * covered < LENGTH:
         names = suffix_ranks(np.concatenate([names[: len(ones)] + 1, [0], names[len(ones) :] + 1]), 3 * covered)
@@ -108,12 +112,20 @@ def suffix_ranks(values: np.ndarray, covered: int = 1) -> np.ndarray:
     # Suffixes at every third position against the others: by a byte and a sampled rank, or two bytes and one.
     after_one = s[:n] * top + rank[1 : n + 1]
     rest_less, ones_less, result[ones] = _less(after_one[rest], after_one[ones], result[ones])
-    after_two = (s[:n] * base + s[1 : n + 1]) * top + rank[2 : n + 2]
+    after_two = _packed(s[:n], s[1 : n + 1], base, rank[2 : n + 2], top)
     _, twos_less, result[twos] = _less(after_two[rest], after_two[twos], result[twos])
     result[rest] = rest_less + ones_less + twos_less
     return result
 
 
+def _packed(a: np.ndarray, b: np.ndarray, base: int, c: np.ndarray, top: int) -> np.ndarray:
+    """Numbers in the order of (a, b, c), for a and b below ``base`` and c below ``top``."""
+    pairs = a * base + b
+    if base * base * top >= 2**63:
+        pairs = np.unique(pairs, return_inverse=True)[1]
+    return pairs * top + c
+
+
 def _less(a: np.ndarray, b: np.ndarray, so_far: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each of ``a`` how many of ``a`` and of ``b`` are less; ``so_far`` plus how many of ``a`` are less than ``b``."""
     keys = np.concatenate([a, b])
@@ -172,6 +184,25 @@ def _sort_block(rows: pa.Table) -> pa.Table:
     )
 
 
+def _strings(texts: pa.Array) -> pa.Array:
+    """Digests of each text's strings of ``LENGTH`` bytes, in order."""
+    found = []
+    for t in texts:
+        data = t.as_py()
+        found.append([blake2b(data[i : i + LENGTH], digest_size=16).digest() for i in range(len(data) - LENGTH + 1)])
+    return pa.array(found, pa.list_(pa.binary()))
+
+
+def _ranges(starts: pa.Array) -> pa.Array:
+    """Runs of neighbouring numbers in each list."""
+    found = []
+    for s in starts:
+        at = np.sort(np.array(s.as_py(), np.int64))
+        cuts = np.flatnonzero(np.diff(at) > 1) + 1
+        found.append([{"from": int(r[0]), "to": int(r[-1]) + 1} for r in np.split(at, cuts)])
+    return pa.array(found, pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())])))
+
+
 def _kept(texts: pa.Array, starts: pa.Array) -> pa.Array:
     """The bytes that stay and the removed spans, from ranges of starts of repeated strings."""
     kept, spans = [], []
@@ -190,6 +221,39 @@ def _kept(texts: pa.Array, starts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(spans, pa.list_(span))], ["kept", "spans"])
 
 
+def _segment_texts(docs: DataFrame, different: DataFrame) -> DataFrame:
+    """The bytes of each segment, fetched from its place."""
+    places = different.groupBy("place.doc").agg(F.collect_list(F.struct("anchor", "digest", "place", "copies")).alias("all"))
+    return (
+        docs.select("doc", F.col("text").cast("binary").alias("data"))
+        .dropDuplicates(["doc"])
+        .join(places, "doc")
+        .select("data", F.explode("all").alias("s"))
+        .select(
+            "s.anchor",
+            "s.digest",
+            "s.copies",
+            F.lit(0).alias("first"),
+            F.expr(f"substring(data, s.place.start + 1, s.place.starts + {LENGTH - 1})").alias("bytes"),
+        )
+    )
+
+
+def _counted_repeats(texts: DataFrame) -> DataFrame:
+    """``(anchor, digest, ranges)`` of repeated strings, by counting each string of the segments."""
+    digests = F.arrow_udf(_strings, "array<binary>")
+    strings = texts.select("anchor", "digest", "copies", F.posexplode(digests("bytes")).alias("at", "string"))
+    strings = stored(strings, "strings")
+    repeated = strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
+    ranges = F.arrow_udf(_ranges, "array<struct<`from`:int,`to`:int>>")
+    return (
+        strings.join(small(stored(repeated, "repeated-strings")), "string")
+        .groupBy("anchor", "digest")
+        .agg(F.collect_list("at").alias("at"))
+        .select("anchor", "digest", ranges("at").alias("ranges"))
+    )
+
+
 def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_bytes, kept, spans)`` for every row of ``docs``.
 
@@ -209,26 +273,21 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
         F.min(F.struct("doc", "start", "starts")).alias("place"), F.count("*").alias("copies")
     )
     different = stored(different, "different-segments")
-    places = different.groupBy("place.doc").agg(F.collect_list(F.struct("anchor", "digest", "place", "copies")).alias("all"))
-    texts = (
-        docs.select("doc", F.col("text").cast("binary").alias("data"))
-        .dropDuplicates(["doc"])
-        .join(places, "doc")
-        .select("data", F.explode("all").alias("s"))
-        .select(
-            "s.anchor",
-            "s.digest",
-            "s.copies",
-            F.lit(0).alias("first"),
-            F.expr(f"substring(data, s.place.start + 1, s.place.starts + {LENGTH - 1})").alias("bytes"),
-        )
-    )
-    total = different.agg(F.sum(F.col("place.starts") + LENGTH)).first()[0] or 0
+    sizes = different.groupBy("anchor").agg(F.sum(F.col("place.starts") + LENGTH).alias("bytes"))
+    crowded = stored(sizes.where(F.col("bytes") > BLOCK_BYTES).select("anchor"), "crowded-anchors")
+    n_crowded = crowded.count()
+    others = different.join(small(crowded, n_crowded), "anchor", "left_anti") if n_crowded else different
+    total = others.agg(F.sum(F.col("place.starts") + LENGTH)).first()[0] or 0
     block = F.pmod(F.xxhash64("anchor"), F.lit(total // BLOCK_BYTES + 1))
-    repeats = texts.groupBy(block.alias("block")).applyInArrow(
-        _sort_block, "anchor bigint, digest bigint, `from` int, `to` int"
+    repeats = (
+        _segment_texts(docs, others)
+        .groupBy(block.alias("block"))
+        .applyInArrow(_sort_block, "anchor bigint, digest bigint, `from` int, `to` int")
+        .groupBy("anchor", "digest")
+        .agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
     )
-    repeats = repeats.groupBy("anchor", "digest").agg(F.collect_list(F.struct("from", "to")).alias("ranges"))
+    if n_crowded:
+        repeats = repeats.union(_counted_repeats(_segment_texts(docs, different.join(small(crowded, n_crowded), "anchor"))))
     starts = (
         shared.join(repeats, ["anchor", "digest"])
         .select("doc", "start", F.explode("ranges").alias("r"))

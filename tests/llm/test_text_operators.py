@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -130,6 +131,35 @@ def test_repeated_strings_equal_plain_count(docs, empty):
     assert suffix_dedup.drop_repeated_strings(empty).count() == 0
 
 
+def test_suffix_order_with_large_values():
+    rng = np.random.default_rng(3)
+    values = rng.choice(rng.integers(1, 2**31 - 1, 40), 2000)
+    order = sorted(range(len(values)), key=lambda i: values[i:].tolist())
+    assert np.argsort(suffix_dedup.suffix_ranks(values)).tolist() == order
+
+
+def test_passage_with_many_surroundings_is_dealt_out(spark, monkeypatch):
+    # Made-up texts: a passage that all quote, each with other words around it; two of them agree further.
+    rng = np.random.default_rng(4)
+    words = [" ".join(f"w{k}" for k in rng.integers(0, 10**6, 60)) for _ in range(300)]
+    texts = [f"{w} {PROSE[:180]} {w[::-1]}" for w in words]
+    texts[7] = texts[8][:600] + texts[7]
+    sort_block = suffix_dedup._sort_block
+
+    def sort_small_block(rows):
+        assert sum(map(len, rows["bytes"].to_pylist())) < 60_000
+        return sort_block(rows)
+
+    monkeypatch.setattr(suffix_dedup, "_sort_block", sort_small_block)
+    monkeypatch.setattr(suffix_dedup, "BLOCK_BYTES", 10_000)
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    got = by_id(suffix_dedup.drop_repeated_strings(rows))
+    count = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
+    for i, t in enumerate(texts):
+        gone = {k + j for k in range(len(t) - 199) if count[t[k : k + 200]] > 1 for j in range(200)}
+        assert bytes(got[i]["kept"]).decode() == "".join(c for k, c in enumerate(t) if k not in gone)
+
+
 def test_secret_positions(spark, docs, empty):
     # Made-up credentials.
     key = "AKIA" + "Z9" * 8
