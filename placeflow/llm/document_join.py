@@ -2,28 +2,30 @@
 
 Documents that could be similar are partitioned into groups: each shingle set
 is cut into so many parts that two similar sets must agree in one, and sets
-with a common part belong to one group.  A task holds a group's tokens as a
+with a common part meet in the group of the first set that has it.  A set can
+be in several groups.  A task holds a group's tokens as a
 matrix of tokens and members.  The union of its tokens bounds a query's overlap
 with the whole group; only if the bound allows a link are the members' own
-columns summed.  A large group is cut into blocks, and each pair of blocks is
-a task of its own.
+columns summed.  A group of more than a block is cut into blocks, and each pair
+of blocks is dealt out on its own.
 
 Documents with equal sets are one member, so copies cost nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeflow.llm.shared import connected_components, read_table, small, stored
 
 LETTERS = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))  # A-Z in lower case
-WIDTH = 3  # words in a shingle
 GROWTH = 1.4  # from one size class of documents to the next
 STEP = np.uint64(0x9E3779B97F4A7C15)
 STEP_BACK = np.uint64(pow(int(STEP), -1, 2**64))
@@ -35,8 +37,8 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_set(text: str) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of a text's three-word shingles.
+def shingle_set(text: str, width: int = 3) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of a text's shingles of ``width`` words.
 
     Words are what ASCII white space separates, with A-Z in lower case.  A text
     with fewer words is one shingle; a text without words has none.
@@ -51,10 +53,10 @@ def shingle_set(text: str) -> np.ndarray:
     sums = np.concatenate([[np.uint64(0)], np.cumsum(data * back[:-1])])
     forth = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(data), STEP)]))
     word = _mixed((sums[ends[1:]] - sums[ends[:-1]]) * forth[ends[:-1]])
-    word = np.concatenate([word, np.zeros(max(0, WIDTH - len(word)), np.uint64)])
-    n = len(word) - WIDTH + 1
+    word = np.concatenate([word, np.zeros(max(0, width - len(word)), np.uint64)])
+    n = len(word) - width + 1
     shingles = np.zeros(n, np.uint64)
-    for k in range(WIDTH):
+    for k in range(width):
         shingles = _mixed(shingles * STEP + word[k : k + n])
     return np.unique(shingles)
 
@@ -64,6 +66,19 @@ while SIZES[-1] < 2**40:
     SIZES.append(max(SIZES[-1] + 1, int(SIZES[-1] * GROWTH)))
 
 
+@cache
+def _spare_parts(differing: int, least: int) -> int:
+    """More empty parts than a set of at least ``least`` tokens is likely to have."""
+    spare = 0
+    while spare < differing:
+        parts = differing + 1 + spare
+        empty = parts * np.exp(-least / parts)
+        if spare >= empty + 4 * np.sqrt(empty):
+            break
+        spare += 1 + spare // 50
+    return spare
+
+
 def set_parts(tokens: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the parts of a sorted token set; sets linked at ``percent`` share one.
 
@@ -72,25 +87,33 @@ def set_parts(tokens: np.ndarray, percent: int) -> np.ndarray:
     than that, by ranges of token values, one part is equal.  How many parts
     there are depends on the size class of the larger set, so a set is also cut
     for the class of the largest set that it can be linked with.
+
+    Empty parts would join unrelated sets.  Some more parts are cut than needed,
+    so that linked sets also share one with tokens.  Only a set with so many
+    empty parts that this could fail has them listed too.
     """
     n, found = len(tokens), [np.empty(0, np.uint64)]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(tokens))])
     for size in {int(np.searchsorted(SIZES, m, "right")) for m in (n, n * 100 // percent)} if n else ():
-        parts = 2 * (SIZES[size] - 1) * (100 - percent) // (100 + percent) + 1
-        if parts == 1:
+        differing = 2 * (SIZES[size] - 1) * (100 - percent) // (100 + percent)
+        if differing == 0:
             continue  # only equal sets are linked
+        parts = differing + 1 + _spare_parts(differing, SIZES[size - 1] * percent // 100)
         cuts = (np.arange(1, parts) * (2.0**64 / parts)).astype(np.uint64)
         cuts = np.concatenate([[0], np.searchsorted(tokens, cuts), [n]])
         place = _mixed(np.arange(parts, dtype=np.uint64) * STEP + np.uint64(size))
-        found.append(_mixed(np.diff(sums[cuts]) + place))
+        held = np.diff(cuts) > 0
+        if np.count_nonzero(~held) >= parts - differing:
+            held[:] = True
+        found.append(_mixed(np.diff(sums[cuts]) + place)[held])
     return np.concatenate(found).view(np.int64)
 
 
-def _features(percent: int):
+def _features(percent: int, width: int):
     """Set size, digest and parts of each text."""
 
     def features(texts: pa.Array) -> pa.Array:
-        sets = [shingle_set(t.as_py() or "") for t in texts]
+        sets = [shingle_set(t.as_py() or "", width) for t in texts]
         parts = [set_parts(s, percent) for s in sets]
         ends = np.cumsum([0, *map(len, parts)])
         return pa.StructArray.from_arrays(
@@ -105,8 +128,11 @@ def _features(percent: int):
     return F.arrow_udf(features, "struct<size:bigint,digest:binary,parts:array<bigint>>")
 
 
-def _tokens(texts: pa.Array) -> pa.Array:
-    return pa.array((shingle_set(t.as_py() or "").tobytes() for t in texts), pa.binary())
+def _tokens(width: int):
+    def tokens(texts: pa.Array) -> pa.Array:
+        return pa.array((shingle_set(t.as_py() or "", width).tobytes() for t in texts), pa.binary())
+
+    return F.arrow_udf(tokens, "binary")
 
 
 def links_between(queries: list[np.ndarray], group: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -144,19 +170,57 @@ def _block_links(percent: int):
         for (_, left, right), pair in frame.groupby(["group", "left", "right"], sort=False):
             sets = [np.frombuffer(t, np.uint64) for t in pair.tokens]
             ids, block = pair.id.to_numpy(), pair.block.to_numpy()
-            a, b = np.flatnonzero(block == left), np.flatnonzero(block == right)
-            if len(a) and len(b):
-                root = list(range(len(ids)))
-                for q, m in links_between([sets[i] for i in a], [sets[i] for i in b], percent):
-                    x, y = _root(root, a[q]), _root(root, b[m])
+            # Members of the most frequent class are connected already, so they are not compared with each other.
+            main = (pair.known == pair.known.mode()[0]).to_numpy()
+            a, b = block == left, block == right
+            root = list(range(len(ids)))
+            for queries, group in ((a & ~main, b), (b & ~main, a & main)):
+                queries, group = np.flatnonzero(queries), np.flatnonzero(group)
+                if not len(queries) or not len(group):
+                    continue
+                for q, m in links_between([sets[i] for i in queries], [sets[i] for i in group], percent):
+                    x, y = _root(root, queries[q]), _root(root, group[m])
                     if x != y:
                         root[max(x, y)] = min(x, y)
-                        found.append((ids[a[q]], ids[b[m]]))
+                        found.append((ids[queries[q]], ids[group[m]]))
         return pa.table([pa.array([f[k] for f in found], rows.schema.field("id").type) for k in (0, 1)], ["a", "b"])
 
     return links
 
 
+def links_in_groups(members: DataFrame, texts: DataFrame, tokens: Callable[[Column], Column], percent: int) -> DataFrame:
+    """``(a, b)``: links that connect all members of a group with at least ``percent`` similarity.
+
+    ``members`` has (id, group, size, known) and is ``stored``; members of a
+    group with the same ``known`` are connected already.  ``tokens`` makes the
+    sorted token set from ``text`` in ``texts``, which has (id, text).
+    """
+    blocks = members.groupBy("group").agg(
+        F.ceil(F.sum("size") / BLOCK_TOKENS).cast("int").alias("blocks"), F.count("*").alias("n")
+    )
+    wanted = members.join(blocks.where("n > 1"), "group").select(
+        "id", "group", "known", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block")
+    )
+    wanted = stored(wanted, "blocks")
+    pairs = (
+        texts.join(small(wanted), "id")
+        .select("id", "group", "known", "blocks", "block", tokens(F.col("text")).alias("tokens"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
+    )
+    # Groups of one block are dealt out in batches, pairs of blocks one by one.
+    batches = (members.agg(F.sum("size")).first()[0] or 0) // BLOCK_TOKENS + 1
+    batch = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(batches)))
+    large = F.when(F.col("blocks") > 1, F.col("group"))
+    kind = members.schema["id"].dataType.simpleString()
+    return (
+        pairs.withColumns({"batch": batch, "large": large})
+        .drop("blocks", "other")
+        .groupBy("batch", "large", "left", "right")
+        .applyInArrow(_block_links(percent), f"a {kind}, b {kind}")
+    )
+
+
 def _root(root: list[int], i: int) -> int:
     while root[i] != i:
         root[i] = root[root[i]]
@@ -164,18 +228,19 @@ def _root(root: list[int], i: int) -> int:
     return i
 
 
-def similar_documents(docs: DataFrame, percent: int = 90) -> DataFrame:
+def similar_documents(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
 
     Two documents are linked when 100 times the number of their common shingles
-    is at least ``percent`` times the number of all shingles of both.
+    is at least ``percent`` times the number of all shingles of both.  A shingle
+    is a run of ``width`` words.
     ``component_id`` is the smallest doc_id that links reach, the document's own
     included.  Texts that are null or without words are linked with nothing.
     A null doc_id links nothing and stays null, unless its text's shingles equal
     those of another document, whose component it then gets.
     """
     docs = docs.select("doc_id", "text")
-    each = docs.select("doc_id", _features(percent)("text").alias("f")).select("doc_id", "f.*")
+    each = docs.select("doc_id", _features(percent, width)("text").alias("f")).select("doc_id", "f.*")
     each = stored(each, "shingle-sets")
     # One member for all documents with the same set.
     members = (
@@ -186,34 +251,13 @@ def similar_documents(docs: DataFrame, percent: int = 90) -> DataFrame:
     shared = parts.groupBy("part").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = stored(shared.where("first < last").select("part", "first"), "shared-parts")
     near = parts.join(small(shared), "part").where("doc_id != first").select("doc_id", "first").distinct()
-    groups = connected_components(near, "candidate-groups").toDF("id", "group")
+    # All documents with a common part are in the group of the first of them.
+    groups = near.union(near.select("first", "first").distinct()).toDF("id", "group")
     sized = groups.join(each.select(F.col("doc_id").alias("id"), "size", "digest"), "id").join(
         members.select("id", "digest"), ["id", "digest"]
     )
-    sized = stored(sized.drop("digest"), "group-members")
-    blocks = sized.groupBy("group").agg(
-        F.ceil(F.sum("size") / BLOCK_TOKENS).cast("int").alias("blocks"), F.count("*").alias("n")
-    )
-    wanted = sized.join(blocks.where("n > 1"), "group").select(
-        "id", "group", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block")
-    )
-    wanted = stored(wanted, "blocks")
-    tokens = F.arrow_udf(_tokens, "binary")
-    pairs = (
-        docs.withColumnRenamed("doc_id", "id")
-        .join(small(wanted), "id")
-        .select("id", "group", "blocks", "block", tokens("text").alias("tokens"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-    )
-    batches = sized.agg(F.sum("size")).first()[0] or 0
-    batch = F.pmod(F.xxhash64("group", "left", "right"), F.lit(batches // BLOCK_TOKENS + 1))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    links = (
-        pairs.drop("blocks", "other")
-        .groupBy(batch.alias("batch"))
-        .applyInArrow(_block_links(percent), f"a {kind}, b {kind}")
-    )
+    sized = stored(sized.drop("digest").withColumn("known", F.col("id")), "group-members")
+    links = links_in_groups(sized, docs.withColumnRenamed("doc_id", "id"), _tokens(width), percent)
     found = connected_components(links, "similar-documents").toDF("id", "component")
     classes = members.join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     return each.join(classes, "digest", "left").select(
@@ -221,9 +265,9 @@ def similar_documents(docs: DataFrame, percent: int = 90) -> DataFrame:
     )
 
 
-def drop_similar(docs: DataFrame) -> DataFrame:
+def drop_similar(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFrame:
     """``docs`` with one document of each group of similar ones, the one with the smallest doc_id."""
-    later = similar_documents(docs).where("doc_id != component_id").select("doc_id").distinct()
+    later = similar_documents(docs, percent, width).where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -81,12 +81,12 @@ def test_quality_learns_and_handles_missing_labels(spark, docs, empty):
     assert quality.drop_low_quality(empty, rows.select("doc_id", "quality")).count() == 0
 
 
-def plain_groups(texts, percent=90):
+def plain_groups(texts, percent=90, width=3):
     """Components by comparing all pairs."""
     sets, root = {}, {}
     for i, t in texts.items():
         w = re.sub("[A-Z]", lambda m: m[0].lower(), t or "").encode().split()
-        sets[i] = {*zip(w, w[1:], w[2:])} if len(w) > 2 else ({tuple(w)} if w else set())
+        sets[i] = {tuple(w[k : k + width]) for k in range(max(1, len(w) - width + 1))} if w else set()
         root[i] = i
     for _ in root:
         for a in sets:
@@ -115,6 +115,39 @@ def test_similar_documents_equal_all_pairs(spark, docs, empty):
     assert document_join.drop_similar(docs).columns == docs.columns
 
 
+def test_wider_shingles_and_groups_of_many_blocks_equal_all_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    texts = {}
+    for i in range(90):
+        words = [f"w{k}" for k in range(i % 3 * 200, i % 3 * 200 + 150)]
+        for _ in range(int(rng.integers(0, 9))):
+            words[int(rng.integers(150))] = f"x{rng.integers(99)}"
+        texts[i] = " ".join(words)
+    block_links = document_join._block_links
+
+    def small_tasks(percent):
+        def links(rows):
+            assert sum(map(len, rows["tokens"].to_pylist())) < 8 * 8_000
+            return block_links(percent)(rows)
+
+        return links
+
+    monkeypatch.setattr(document_join, "_block_links", small_tasks)
+    monkeypatch.setattr(document_join, "BLOCK_TOKENS", 1_000)
+    rows = spark.createDataFrame([*texts.items()], "doc_id bigint, text string")
+    for percent, width in ((90, 3), (80, 5)):
+        got = by_id(document_join.similar_documents(rows, percent, width))
+        assert {i: r["component_id"] for i, r in got.items()} == plain_groups(texts, percent, width)[0]
+
+
+def test_empty_parts_join_no_unrelated_sets():
+    rng = np.random.default_rng(6)
+    for size in (700, 5_000, 40_000):
+        sets = [np.unique(rng.integers(0, 2**64, size, np.uint64)) for _ in range(40)]
+        parts = [{*document_join.set_parts(s, 90).tolist()} for s in sets]
+        assert len(set().union(*parts)) == sum(map(len, parts))
+
+
 def test_repeated_strings_equal_plain_count(docs, empty):
     got = by_id(suffix_dedup.drop_repeated_strings(docs).where("doc_id is not null"))
     data = [(t or "").encode() for t in [*TEXTS, PROSE]]
