@@ -29,8 +29,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def without_similar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-copies."""
-    return drop_similar(docs)
+    """One document of each group that shares four fifths of its five-word shingles."""
+    return drop_similar(docs, percent=80, width=5)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from placeflow.llm import bpe, decontamination, document_join, embedding_dedup, line_dedup
 from placeflow.llm import privacy, quality, secret_scan, suffix_dedup, token_counts
 
@@ -115,6 +116,14 @@ def test_similar_documents_equal_all_pairs(spark, docs, empty):
     assert document_join.drop_similar(docs).columns == docs.columns
 
 
+def test_pipeline_drops_copies_with_an_added_paragraph(spark):
+    # Made-up texts: the copy has 15% more words, so it shares less than nine tenths.
+    words = [f"w{k}" for k in range(200)]
+    texts = {1: " ".join(words), 2: " ".join([*words, *(f"x{k}" for k in range(30))]), 3: " ".join(words[:120])}
+    rows = spark.createDataFrame([*texts.items()], "doc_id bigint, text string")
+    assert {r.doc_id for r in corpus_pipeline.without_similar_documents(spark, rows, "").collect()} == {1, 3}
+
+
 def test_wider_shingles_and_groups_of_many_blocks_equal_all_pairs(spark, monkeypatch):
     rng = np.random.default_rng(5)
     texts = {}
