@@ -3,8 +3,10 @@
 Lines are compared as sets of character shingles.  MinHash signatures put
 similar lines into common buckets with high recall, the exact Jaccard
 similarity of each bucket's lines to its first and last one is checked, and
-distributed union-find joins what is similar.  Of each group the first line
-stays, in the order of doc_id and position.
+distributed union-find joins what is similar.  Where that leaves a bucket's
+lines in several groups, lines of different groups are compared with each
+other too.  Of each group the first line stays, in the order of doc_id and
+position.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeflow.llm.document_join import links_in_groups
 from placeflow.llm.shared import connected_components, read_table, small, stored
 
 SHINGLE = 8  # bytes of a shingle; a power of two
@@ -62,9 +65,13 @@ def line_signatures(lines: list[bytes]) -> np.ndarray:
     return bands.view(np.int64)
 
 
+def _shingle_set(line: str) -> np.ndarray:
+    return np.unique(_shingle_codes(np.frombuffer(line.encode().ljust(SHINGLE, b"\0"), np.uint8)))
+
+
 def jaccard(a: str, b: str) -> float:
     """Similarity of two lines' shingle sets."""
-    x, y = (np.unique(_shingle_codes(np.frombuffer(t.encode().ljust(SHINGLE, b"\0"), np.uint8))) for t in (a, b))
+    x, y = _shingle_set(a), _shingle_set(b)
     both = len(np.unique(np.concatenate([x, y])))
     return (len(x) + len(y) - both) / both
 
@@ -89,6 +96,10 @@ def _similarity(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((jaccard(x.as_py(), y.as_py()) for x, y in zip(a, b)), pa.float64())
 
 
+def _tokens(lines: pa.Array) -> pa.Array:
+    return pa.array((_shingle_set(x.as_py()).tobytes() for x in lines), pa.binary())
+
+
 def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
     """Texts without the lines at the given positions."""
     out = []
@@ -139,7 +150,22 @@ def _similar_classes(lines: DataFrame, docs: DataFrame) -> DataFrame:
         .where(F.arrow_udf(_similarity, "double")("line_a", "line_b") >= SIMILARITY)
         .select("a", "b")
     )
-    return connected_components(verified, "line-components").toDF("digest", "component")
+    verified = stored(verified, "similar-lines")
+    near = connected_components(verified, "near-lines").toDF("digest", "known")
+    # Lines between a bucket's ends have not been compared with each other yet.
+    between = banded.join(small(ends), "band").where("digest != first and digest != last").select("band", "digest")
+    between = between.distinct().join(small(stored(near, "near-line-classes")), "digest", "left")
+    between = stored(between.withColumn("known", F.coalesce("known", "digest")), "lines-between")
+    several = between.groupBy("band").agg(F.min("known").alias("a"), F.max("known").alias("b")).where("a < b")
+    members = (
+        between.join(small(stored(several.select("band"), "open-bands")), "band")
+        .join(texts.select("digest", F.octet_length("line").alias("size")), "digest")
+        .select(F.col("digest").alias("id"), F.col("band").alias("group"), "size", "known")
+    )
+    members = stored(members, "open-lines")
+    tokens = F.arrow_udf(_tokens, "binary")
+    more = links_in_groups(members, texts.toDF("id", "text"), tokens, round(100 * SIMILARITY))
+    return connected_components(verified.union(more), "line-components").toDF("digest", "component")
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:

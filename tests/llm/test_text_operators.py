@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -269,6 +270,26 @@ def test_similar_lines_keep_the_first(spark, docs, empty):
     assert line_dedup.dedup_lines(empty).count() == 0
 
 
+def test_similar_lines_between_the_ends_of_a_bucket(spark, monkeypatch):
+    # Made-up lines: pairs of similar ones, all in common buckets.
+    rng = np.random.default_rng(8)
+    lines = []
+    for _ in range(12):
+        line = " ".join(f"w{k}" for k in rng.integers(0, 10**6, 20))
+        lines += [line, f"{line} end"]
+
+    def one_bucket(texts: pa.Array) -> pa.Array:
+        found = line_digests(texts).to_pylist()
+        return pa.array([[x | {"bands": [1, 2]} for x in some] for some in found], kind)
+
+    line_digests = line_dedup._line_digests
+    kind = line_digests(pa.array(["a"])).type
+    monkeypatch.setattr(line_dedup, "_line_digests", one_bucket)
+    rows = spark.createDataFrame([*enumerate(lines)], "doc_id bigint, text string")
+    got = by_id(line_dedup.dedup_lines(rows))
+    assert [got[i]["text"] for i in range(24)] == [x if i % 2 == 0 else "" for i, x in enumerate(lines)]
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((40, 16))
