@@ -1,8 +1,8 @@
 """Token counts of whole texts without materialising token ids.
 
-Each distinct pre-token is tokenized once, its piece count is looked up for
-every document that holds it, and the counts are summed with the pre-token's
-frequency in the document.
+Each worker tokenizes a distinct pre-token once for as long as it remembers the
+piece count, looks the count up for every document that holds the pre-token, and
+sums the counts with the pre-token's frequency in the document.
 """
 
 from __future__ import annotations
