@@ -144,7 +144,7 @@ def on_grid(vectors: list, width: int, grid: int = GRID) -> np.ndarray:
 
 def _cut(steps: np.ndarray) -> np.ndarray:
     """(part, row, component)"""
-    return steps.reshape(len(steps), PARTS, -1).transpose(1, 0, 2)
+    return steps.reshape(len(steps), PARTS, steps.shape[1] // PARTS).transpose(1, 0, 2)
 
 
 def _blocks(width: int):
