@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -110,7 +111,7 @@ class ByteBPE:
             found += [part] if part in self.special else WORDS.findall(part)
         return found
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts, end to end, and where each text's ids start and end."""
         ids, ends = [np.empty(0, np.int32)], [0]
         for some in _slices(texts):
@@ -134,7 +135,7 @@ class ByteBPE:
         return _gather(self.token_bytes, self.token_ends, ids).tobytes().decode("utf-8", "replace")
 
 
-def _slices(texts: list[str]):
+def _slices(texts: Iterable[str]) -> Iterator[list[str]]:
     some, chars = [], 0
     for t in texts:
         some.append(t)
@@ -158,12 +159,31 @@ def bpe_encode(text: Column, bpe: ByteBPE) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids, ends = bpe.encode([t or "" for t in texts.to_pylist()])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        return _encoded(texts, bpe)
 
     return encode(text)
 
 
+def _encoded(texts: pa.Array, bpe: ByteBPE) -> pa.ListArray:
+    ids, ends = bpe.encode(t.as_py() or "" for t in texts)  # one slice at a time becomes Python text
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+
+
+def bpe_recode(text: Column, bpe: ByteBPE) -> Column:
+    """Token ids of a text column and the text that they stand for, as ``struct<ids, decoded>``.
+
+    The text is encoded once; two separate columns would each encode it.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def recode(texts: pa.Array) -> pa.Array:
+        ids = _encoded(texts, bpe)
+        decoded = pa.array((bpe.decode(_ids(a)) for a in ids), pa.string())
+        return pa.StructArray.from_arrays([ids, decoded], names=["ids", "decoded"])
+
+    return recode(text)
+
+
 def bpe_decode(ids: Column, bpe: ByteBPE) -> Column:
     """Text of an ``array<int>`` column of token ids; null ids give an empty text."""
 
@@ -202,10 +222,10 @@ def decode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFram
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: token count, and digests of its ids and of the text decoded from them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    decoded = decode_documents(encode_documents(docs))
-    return decoded.select(
+    recoded = docs.select("doc_id", bpe_recode(F.col("text"), ByteBPE(default_vocabulary())).alias("r"))
+    return recoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("r.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("r.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("r.decoded", 256).alias("decoded_sha256"),
     )

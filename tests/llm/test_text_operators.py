@@ -306,3 +306,12 @@ def test_embedding_links_equal_brute_force(spark):
     assert all(got[i] <= links[i] for i in range(301))
     assert [got[i] for i in (301, 302, 303, 304, 305, 999)] == [0] * 6
     assert embedding_dedup.similar_vectors(df.limit(0)).count() == 0
+
+
+def test_recoding_encodes_each_text_once(docs):
+    recoded = docs.select("doc_id", bpe.bpe_recode(F.col("text"), bpe.ByteBPE(bpe.default_vocabulary())).alias("r"))
+    plain = by_id(bpe.encode_documents(docs))
+    for i, row in by_id(recoded.select("doc_id", "r.ids", "r.decoded")).items():
+        assert (row["ids"], row["decoded"]) == (plain[i]["ids"], plain[i]["text"] or "")
+    plan = recoded.select("doc_id", "r.ids", "r.decoded")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("recode(text") == 1, plan
