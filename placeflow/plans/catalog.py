@@ -227,8 +227,7 @@ def daily_catalog_to_store(
 ) -> DataFrame:
     """Build the day's catalog, write its line file, load the lines into the store.
 
-    Returns the store state of the loaded keys.  Without a client factory the
-    load is recorded by a write-log client in a fresh folder.
+    Returns the store state of the loaded keys, as the load's log records it.
     """
     day = resolve_run_date(spark, run_date)
     out_root = out_root or default_output_root(spark, "poi_catalog")
@@ -236,11 +235,6 @@ def daily_catalog_to_store(
     write_lines(export_catalog_lines(spark, root, day), folder)
     lines = read_lines(spark, folder).withColumn("line_id", F.monotonically_increasing_id())
     kv = last_per_key(read_kv_lines(lines), ["key"], "line_id")
-    log_folder = None
-    if client_factory is None:
-        log_folder = fresh_folder(spark, "store_log")
-        client_factory = kv_store.WriteLogClientFactory(log_folder)
-    kv_store.publish(kv, client_factory, ttl_seconds, batch_size)
-    if log_folder is None:
-        return kv.select("key", "value", F.lit(ttl_seconds).cast("bigint").alias("ttl_seconds"))
-    return kv_store.store_state(spark, log_folder)
+    log = fresh_folder(spark, "store_log")
+    kv_store.publish(kv, log, client_factory, ttl_seconds, batch_size)
+    return kv_store.store_state(spark, log)

@@ -42,11 +42,13 @@ def _configured(spark: SparkSession, key: str, default: dt.date) -> dt.date:
     return parse_date(value) if value else default
 
 
-def resolve_run_date(spark: SparkSession, run_date: str | dt.date | None = None) -> dt.date:
+def resolve_run_date(
+    spark: SparkSession, run_date: str | dt.date | None = None, default: dt.date = DEFAULT_RUN_DATE
+) -> dt.date:
     """The call's date, else the configured ``spark.placeflow.runDate``, else the default."""
     if run_date is not None:
         return parse_date(run_date)
-    return _configured(spark, RUN_DATE_KEY, DEFAULT_RUN_DATE)
+    return _configured(spark, RUN_DATE_KEY, default)
 
 
 def resolve_range(
@@ -65,6 +67,11 @@ def resolve_range(
     return start, end
 
 
+def local_path(folder: str) -> str:
+    """A ``file:`` URI as a plain path; other paths unchanged."""
+    return folder.removeprefix("file://").removeprefix("file:")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named in ``spark.checkpoint.dir``.
 

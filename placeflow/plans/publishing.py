@@ -3,20 +3,19 @@
 A load file holds ``key<TAB>value`` lines in file order (``line_id``).  The
 loader keeps the last value per key and upserts each key once, value and
 expiry together, in batches.  Every publishing function takes an optional
-client factory; without one the writes are recorded by a write-log client
-in a fresh folder under the shared folder, and the returned DataFrame is
-read back from that record.
+client factory and a folder for the log of its writes, by default a new one
+under the shared folder; the returned DataFrame is read back from that log.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from placeflow.operators import keyed
 from placeflow.operators import kv_lines as kvl
 from placeflow.plans.common import fresh_folder
 from placeflow.sinks import kv_store
+from placeflow.sinks.snapshot import written
 from placeflow.sources.tables import read_table
 
 LINES_TABLE = "catalog_lines"
@@ -46,27 +45,20 @@ def last_per_key(spark: SparkSession, root: str) -> DataFrame:
     return keyed.last_per_key(read_kv_lines(spark, root), ["key"], "line_id").select("key", "value", "line_id")
 
 
-def _factory(spark: SparkSession, client_factory, job: str):
-    if client_factory is not None:
-        return client_factory, None
-    folder = fresh_folder(spark, job)
-    return kv_store.WriteLogClientFactory(folder), folder
-
-
 def publish_kv_batched(
-    spark: SparkSession, root: str, client_factory=None, batch_size: int = kv_store.DEFAULT_BATCH
+    spark: SparkSession,
+    root: str,
+    client_factory=None,
+    batch_size: int = kv_store.DEFAULT_BATCH,
+    log: str | None = None,
 ) -> DataFrame:
     """Load the file with a 90-day expiry in batches; return the writes as recorded.
 
-    Without a client factory, returns one row per recorded write (key, value,
-    ttl_seconds, batch).  With one, returns the entries that were sent.
+    One row per recorded write: key, value, ttl_seconds, batch.
     """
-    factory, folder = _factory(spark, client_factory, "store_log")
-    entries = keyed.last_per_key(read_kv_lines(spark, root), ["key"], "line_id")
-    kv_store.publish(entries, factory, kv_store.NINETY_DAYS, batch_size)
-    if folder is None:
-        return entries.select("key", "value", F.lit(kv_store.NINETY_DAYS).cast("bigint").alias("ttl_seconds"))
-    return kv_store.read_write_log(spark, folder).select("key", "value", "ttl_seconds", "batch")
+    log = log or fresh_folder(spark, "store_log")
+    kv_store.publish(last_per_key(spark, root), log, client_factory, kv_store.NINETY_DAYS, batch_size)
+    return kv_store.read_write_log(spark, log).select("key", "value", "ttl_seconds", "batch")
 
 
 def publish_kv_ttl(
@@ -75,45 +67,35 @@ def publish_kv_ttl(
     ttl_seconds: int = kv_store.THIRTY_DAYS,
     batch_size: int = 10000,
     client_factory=None,
+    log: str | None = None,
 ) -> DataFrame:
-    """Load the file with a chosen expiry and batch size; return the store state of its keys."""
-    factory, folder = _factory(spark, client_factory, "store_log")
-    entries = keyed.last_per_key(read_kv_lines(spark, root), ["key"], "line_id")
-    kv_store.publish(entries, factory, ttl_seconds, batch_size)
-    if folder is None:
-        return entries.select("key", "value", F.lit(ttl_seconds).cast("bigint").alias("ttl_seconds"))
-    return kv_store.store_state(spark, folder)
+    """Load the file with a chosen expiry and batch size; return the recorded store state."""
+    log = log or fresh_folder(spark, "store_log")
+    kv_store.publish(last_per_key(spark, root), log, client_factory, ttl_seconds, batch_size)
+    return kv_store.store_state(spark, log)
 
 
-def publish_poi_catalog(spark: SparkSession, root: str, client_factory=None) -> DataFrame:
+def publish_poi_catalog(spark: SparkSession, root: str, client_factory=None, log: str | None = None) -> DataFrame:
     """Load catalog lines: last value per key, 90-day expiry, batches of 180."""
-    return publish_kv_ttl(spark, root, kv_store.NINETY_DAYS, kv_store.DEFAULT_BATCH, client_factory)
+    return publish_kv_ttl(spark, root, kv_store.NINETY_DAYS, kv_store.DEFAULT_BATCH, client_factory, log)
 
 
 def resume_catalog_publish(
     spark: SparkSession,
     root: str,
-    store_folder: str | None = None,
-    progress_folder: str | None = None,
+    log: str | None = None,
     client_factory=None,
-    partitions: int = 16,
+    step_rows: int = kv_store.STEP_ROWS,
 ) -> DataFrame:
-    """Run (or finish) a resumable catalog load and return the store state of its keys.
+    """Run (or finish) a resumable catalog load and return the recorded store state.
 
-    Partitions that finished in an earlier, stopped run are skipped; the
-    others are written again from their start, which is harmless because
-    each write sets the same value and expiry together.
+    Steps that finished in an earlier, stopped run of the same load are skipped.
+    Writes of the step that was stopped are sent again, which is harmless
+    because each sets the same value and expiry together.
     """
-    if store_folder is None and client_factory is None:
-        store_folder = fresh_folder(spark, "store_log")
-    if progress_folder is None:
-        progress_folder = f"{store_folder or fresh_folder(spark, 'store_log')}/_progress"
-    factory = client_factory or kv_store.WriteLogClientFactory(store_folder)
-    entries = keyed.last_per_key(read_kv_lines(spark, root), ["key"], "line_id")
-    kv_store.publish(
-        entries, factory, kv_store.NINETY_DAYS, kv_store.DEFAULT_BATCH,
-        partitions=partitions, progress_folder=progress_folder,
+    log = log or fresh_folder(spark, "store_log")
+    entries = written(last_per_key(spark, root), fresh_folder(spark, "store_entries"))
+    kv_store.publish_in_steps(
+        entries, log, client_factory, kv_store.NINETY_DAYS, kv_store.DEFAULT_BATCH, step_rows
     )
-    if store_folder is None:
-        return entries.select("key", "value", F.lit(kv_store.NINETY_DAYS).cast("bigint").alias("ttl_seconds"))
-    return kv_store.store_state(spark, store_folder)
+    return kv_store.store_state(spark, log)

@@ -1,45 +1,47 @@
 """Publishing key-value entries to a serving store with an expiry.
 
-Entries are written from the executors, one connection per partition, in
-batches of at most ``batch_size`` entries.  Value and expiry are set in the
-same command, so no key is ever left without an expiry, and entries are
-deduplicated before publishing (one value per key), so a retried task or a
-rerun writes the same values again and leaves the same store state.
-
-Concurrency against the store is capped by the number of partitions.  A
-load can resume after a stop: with a progress folder, each partition records
-that it finished, and a rerun skips finished partitions.  Partitions are
-formed by hashing the key into a fixed count, so a rerun sees the same
+Tasks send their entries in batches of at most ``batch_size``, value and expiry
+in the same command, so no key is ever left without an expiry.  Entries are
+unique by key, so a retried task writes the same values again and leaves the
+same store state.  Concurrency against the store is capped by the number of
 partitions.
 
-Clients are made by a picklable factory called on the executor:
-
-* :class:`RedisClientFactory` talks to a Redis server (needs the ``redis``
-  package on the executors);
-* :class:`WriteLogClientFactory` appends every write to JSON-lines files in
-  a shared folder, for audits, dry runs and tests where no store is
-  reachable; :func:`read_write_log` and :func:`store_state` read it back.
+What a task has sent is also the output of a normal Spark write: every load
+keeps a log of its writes as Parquet files under ``<log>/load=<number>``.
+Spark commits the files of one attempt per task, on any file system it can
+write to, so the log has each write once.  Loads are ordered by their number,
+never by a clock.  The log serves audits and dry runs, and it lets a stopped
+load continue: the load goes in steps, and steps with a finished log are not
+sent again.
+
+Clients are made by a picklable factory called on the executor, such as
+:class:`RedisClientFactory`.  Without a factory nothing is sent, and the log
+shows what would have been.
 """
 
 from __future__ import annotations
 
-import json
-import os
-import time
-import uuid
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeflow.plans.common import shared_folder
+from placeflow.plans.common import local_path, shared_folder
 from placeflow.shipping import ship_package
+from placeflow.sinks.snapshot import finished_folders
 
 NINETY_DAYS = 90 * 24 * 3600
 THIRTY_DAYS = 30 * 24 * 3600
 DEFAULT_BATCH = 180
+STEP_ROWS = 50_000_000  # entries of a resumable load that are sent before the next point to continue from
+
+WRITES = "key string, value string, ttl_seconds bigint, batch bigint"
+LOG_COLUMNS = f"{WRITES}, load bigint, content string, step bigint"
 
 
 class StoreClient(Protocol):
@@ -47,10 +49,7 @@ class StoreClient(Protocol):
         """Set every (key, value) with the expiry, value and expiry in one command each."""
 
     def close(self) -> None:
-        """Flush and release the connection after a task's last batch."""
-
-    def discard(self) -> None:
-        """Release the connection after a failure; the task will write its entries again."""
+        """Release the connection."""
 
 
 @dataclass(frozen=True)
@@ -82,133 +81,119 @@ class _RedisClient:
     def close(self):
         self._conn.close()
 
-    discard = close
-
-
-@dataclass(frozen=True)
-class WriteLogClientFactory:
-    """Clients that record each write as a JSON line under ``folder``.
-
-    ``folder`` must be a path every executor can open (a shared mount).  A
-    task writes to a pending file and publishes it on close, so the log holds
-    the writes of finished tasks only.
-    """
-
-    folder: str
-
-    def __call__(self) -> StoreClient:
-        return _WriteLogClient(local_path(self.folder))
-
-
-class _WriteLogClient:
-    def __init__(self, folder: str):
-        os.makedirs(os.path.join(folder, "_pending"), exist_ok=True)
-        self._name = f"writes-{uuid.uuid4().hex}.jsonl"
-        self._folder = folder
-        self._pending = os.path.join(folder, "_pending", self._name)
-        self._out = open(self._pending, "w", encoding="utf-8")
-
-    def put_batch(self, entries, ttl_seconds, batch_id):
-        stamp = time.time_ns()
-        for i, (key, value) in enumerate(entries):
-            rec = {"key": key, "value": value, "ttl_seconds": ttl_seconds,
-                   "batch": batch_id, "written_at": stamp, "seq": i}
-            self._out.write(json.dumps(rec, ensure_ascii=False) + "\n")
-
-    def close(self):
-        self._out.close()
-        os.replace(self._pending, os.path.join(self._folder, self._name))
-
-    def discard(self):
-        self._out.close()
-        os.remove(self._pending)
-
-
-WRITE_LOG_SCHEMA = "key string, value string, ttl_seconds bigint, batch bigint, written_at bigint, seq int"
 
+def _batches(arriving: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows in tables of exactly ``size`` rows, the last one shorter."""
+    waiting: list[pa.RecordBatch] = []
+    missing = size
+    for batch in arriving:
+        while len(batch):
+            waiting.append(batch.slice(0, missing))
+            batch = batch.slice(len(waiting[-1]))
+            missing -= len(waiting[-1])
+            if not missing:
+                yield pa.Table.from_batches(waiting)
+                waiting, missing = [], size
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _sender(client_factory: Callable[[], StoreClient] | None, ttl_seconds: int, batch_size: int):
+    def send(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        client = client_factory() if client_factory else None
+        try:
+            for number, rows in enumerate(_batches(arriving, batch_size), first):
+                if client:
+                    client.put_batch(list(zip(*(rows[c].to_pylist() for c in ("key", "value")))), ttl_seconds, number)
+                for name, value in (("ttl_seconds", ttl_seconds), ("batch", number)):
+                    rows = rows.append_column(name, pa.array([value] * len(rows), pa.int64()))
+                yield from rows.to_batches()
+        finally:
+            if client:
+                client.close()
 
-def local_path(folder: str) -> str:
-    """A ``file:`` URI as a plain path; other paths unchanged."""
-    if folder.startswith("file://"):
-        return folder[len("file://"):]
-    if folder.startswith("file:"):
-        return folder[len("file:"):]
-    return folder
+    return send
 
 
-def read_write_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Every recorded write of finished tasks under ``folder``."""
-    return spark.read.schema(WRITE_LOG_SCHEMA).option("pathGlobFilter", "writes-*.jsonl").json(folder)
+def next_load(spark: SparkSession, log: str) -> int:
+    """One more than the number of the last load in the log, finished or not."""
+    return 1 + max((_part(f, "load") for f in finished_folders(spark, f"{log}/load=*/*/step=*")), default=0)
 
 
-def store_state(spark: SparkSession, folder: str) -> DataFrame:
-    """What the store holds per key after the recorded writes: the latest write wins."""
-    log = read_write_log(spark, folder)
-    latest = F.max(F.struct("written_at", "batch", "seq", "value", "ttl_seconds"))
-    return log.groupBy("key").agg(latest.alias("_w")).select(
-        "key", F.col("_w.value").alias("value"), F.col("_w.ttl_seconds").alias("ttl_seconds")
-    )
+def _part(folder: str, name: str) -> int:
+    return int(folder.partition(f"/{name}=")[2].partition("/")[0])
 
 
 def publish(
     entries: DataFrame,
-    client_factory,
+    log: str,
+    client_factory: Callable[[], StoreClient] | None = None,
     ttl_seconds: int = NINETY_DAYS,
     batch_size: int = DEFAULT_BATCH,
     partitions: int | None = None,
-    progress_folder: str | None = None,
+    load: int | None = None,
 ) -> None:
     """Upsert ``entries`` (columns key, value; one row per key) into the store.
 
-    ``partitions`` caps the number of concurrent writers (and is required
-    with ``progress_folder``, which makes the load resumable).  Progress
-    belongs to one load: other entries, another expiry or another partition
-    count start from the beginning.
+    ``partitions`` caps the number of concurrent writers.  A ``load`` number
+    that was used before replaces that load's log; the default is the next one.
     """
+    spark, log = entries.sparkSession, log.rstrip("/")
+    load = next_load(spark, log) if load is None else load
+    _send(entries, f"{log}/load={load}/content=all/step=0", client_factory, ttl_seconds, batch_size, partitions)
+
+
+def _send(entries, folder, client_factory, ttl_seconds, batch_size, partitions) -> None:
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
-    if progress_folder is not None and partitions is None:
-        raise ValueError("a resumable load needs a fixed partition count")
-    spark = entries.sparkSession
-    ship_package(spark, local_path(shared_folder(spark)) + "/pyfiles")
-    df = entries.select("key", "value")
-    if partitions is not None:
-        df = df.repartition(partitions, "key")
-
-    if progress_folder is not None:
-        content = df.agg(F.count("*"), F.sum(F.xxhash64("key", "value").cast("decimal(38,0)"))).first()
-        progress_folder = f"{progress_folder}/load-{content[0]}-{content[1]}-{partitions}-{ttl_seconds}"
-
-    if isinstance(client_factory, WriteLogClientFactory):
-        os.makedirs(local_path(client_factory.folder), exist_ok=True)  # a load without entries has a log too
-
-    def send(rows):
-        part = TaskContext.get().partitionId()
-        marker = None
-        if progress_folder is not None:
-            marker = os.path.join(local_path(progress_folder), f"part-{part:06d}.done")
-            if os.path.exists(marker):
-                return
-        client = client_factory()
-        batch: list[tuple[str, str]] = []
-        n = 0
-        try:
-            for row in rows:
-                batch.append((row.key, row.value))
-                if len(batch) >= batch_size:
-                    client.put_batch(batch, ttl_seconds, (part << 32) | n)
-                    n += 1
-                    batch = []
-            if batch:
-                client.put_batch(batch, ttl_seconds, (part << 32) | n)
-        except BaseException:
-            getattr(client, "discard", client.close)()
-            raise
-        client.close()
-        if marker is not None:
-            os.makedirs(local_path(progress_folder), exist_ok=True)
-            with open(marker, "w", encoding="utf-8") as out:
-                out.write(f"{n + (1 if batch else 0)}\n")
-
-    df.foreachPartition(send)
+    ship_package(entries.sparkSession, local_path(shared_folder(entries.sparkSession)) + "/pyfiles")
+    rows = entries.select(F.col("key").cast("string"), F.col("value").cast("string"))
+    rows = rows if partitions is None else rows.repartition(partitions, "key")
+    rows.mapInArrow(_sender(client_factory, ttl_seconds, batch_size), WRITES).write.mode("overwrite").parquet(folder)
+
 
+def publish_in_steps(
+    entries: DataFrame,
+    log: str,
+    client_factory: Callable[[], StoreClient] | None = None,
+    ttl_seconds: int = NINETY_DAYS,
+    batch_size: int = DEFAULT_BATCH,
+    step_rows: int = STEP_ROWS,
+) -> None:
+    """As :func:`publish`, in steps of about ``step_rows`` entries; run again after a stop, it goes on.
+
+    A load is recognised by its entries and expiry: if the last load of the log
+    is the same one, steps that finished are skipped.  ``entries`` should be
+    stored, since every step reads them.
+    """
+    spark, log = entries.sparkSession, log.rstrip("/")
+    rows, digest = entries.agg(F.count("*"), F.sum(F.xxhash64("key", "value").cast("decimal(38,0)"))).first()
+    steps = max(1, math.ceil(rows / step_rows))
+    content = f"{rows}.{digest or 0}.{ttl_seconds}.{steps}"
+    done = finished_folders(spark, f"{log}/load=*/*/step=*")
+    load = max((_part(f, "load") for f in done), default=1)
+    if not any(f"/load={load}/content={content}/" in f for f in done):
+        load = next_load(spark, log)
+    for step in range(steps):
+        folder = f"{log}/load={load}/content={content}/step={step}"
+        if not any(f.endswith(folder.partition("/load=")[2]) for f in done):
+            some = entries.where(F.pmod(F.xxhash64("key"), F.lit(steps)) == step)
+            _send(some, folder, client_factory, ttl_seconds, batch_size, None)
+
+
+def read_write_log(spark: SparkSession, log: str) -> DataFrame:
+    """Every recorded write of the finished loads and steps in the log, with its ``load`` number."""
+    log = log.rstrip("/")
+    folders = finished_folders(spark, f"{log}/load=*/*/step=*")
+    if not folders:
+        return spark.createDataFrame([], LOG_COLUMNS)
+    return spark.read.schema(LOG_COLUMNS).option("basePath", log).parquet(*folders)
+
+
+def store_state(spark: SparkSession, log: str) -> DataFrame:
+    """What the store holds per key after the recorded writes: that of the latest load."""
+    latest = F.max(F.struct("load", "value", "ttl_seconds"))
+    return read_write_log(spark, log).groupBy("key").agg(latest.alias("_w")).select(
+        "key", F.col("_w.value").alias("value"), F.col("_w.ttl_seconds").alias("ttl_seconds")
+    )

@@ -7,8 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeflow.plans.common import default_output_root
-from placeflow.sinks.kv_store import local_path
+from placeflow.plans.common import default_output_root, local_path
 from placeflow.sources.tables import catalog_table, read_table, table_path
 
 

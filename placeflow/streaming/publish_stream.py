@@ -29,14 +29,10 @@ def catalog_publish_stream(
 ) -> DataFrame:
     """Apply every available catalog line to the store; return the store state of the keys seen.
 
-    Without a client factory the writes are recorded in a write-log folder
-    under the run folder and the state is read back from it.
+    Each micro-batch is one load of the log under the run folder, numbered as
+    the batch, so a replayed batch replaces its own record.
     """
     folder = (folder or run_folder(spark, "catalog_publish_stream", root)).rstrip("/")
-    store_folder = None
-    if client_factory is None:
-        store_folder = f"{folder}/store"
-        client_factory = kv_store.WriteLogClientFactory(store_folder)
 
     lines = read_table_stream(spark, root, "catalog_lines", max_files_per_trigger)
     latest = (
@@ -47,14 +43,12 @@ def catalog_publish_stream(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        kv_store.publish(batch, client_factory, ttl_seconds, batch_size)
+        kv_store.publish(batch, f"{folder}/store", client_factory, ttl_seconds, batch_size, load=batch_id)
 
     run_until_caught_up(
         latest.writeStream.outputMode("update").foreachBatch(upsert),
         f"{folder}/checkpoint",
         timeout_s,
     )
-    if store_folder is None:
-        return spark.createDataFrame([], "key string, value string, ttl_seconds bigint")
-    return kv_store.store_state(spark, store_folder)
+    return kv_store.store_state(spark, f"{folder}/store")
 

@@ -9,6 +9,7 @@ import json
 import math
 import os
 import random
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -272,7 +273,7 @@ def test_kv_lines(spark):
 def test_publish_batches_and_ttl(spark, tmp_path):
     entries = spark.createDataFrame([(f"k{i}", str(i)) for i in range(361)], "key string, value string").coalesce(1)
     folder = str(tmp_path / "store")
-    kv_store.publish(entries, kv_store.WriteLogClientFactory(folder), batch_size=180)
+    kv_store.publish(entries, folder, batch_size=180)
     log = kv_store.read_write_log(spark, folder)
     sizes = sorted(r[1] for r in log.groupBy("batch").count().collect())
     assert sizes == [1, 180, 180]
@@ -280,14 +281,13 @@ def test_publish_batches_and_ttl(spark, tmp_path):
     assert log.count() == log.select("key").distinct().count() == 361
 
 
-def test_resumed_publish_skips_finished_partitions(spark, tmp_path):
+def test_resumed_publish_skips_finished_steps(spark, tmp_path):
     entries = spark.createDataFrame([(f"k{i}", str(i)) for i in range(500)], "key string, value string")
-    folder, progress = str(tmp_path / "store"), str(tmp_path / "progress")
-    kv_store.publish(entries, kv_store.WriteLogClientFactory(folder), partitions=4, progress_folder=progress)
-    first = kv_store.read_write_log(spark, folder).count()
-    kv_store.publish(entries, kv_store.WriteLogClientFactory(folder), partitions=4, progress_folder=progress)
-    assert kv_store.read_write_log(spark, folder).count() == first == 500
-    state = {r.key: (r.value, r.ttl_seconds) for r in kv_store.store_state(spark, folder).collect()}
+    sent, log = str(tmp_path / "sent"), (tmp_path / "store").as_uri()
+    for _ in range(2):
+        kv_store.publish_in_steps(entries, log, _recorder(sent), step_rows=130)
+        assert len(_recorded(sent)) == kv_store.read_write_log(spark, log).count() == 500
+    state = {r.key: (r.value, r.ttl_seconds) for r in kv_store.store_state(spark, log).collect()}
     assert state == {f"k{i}": (str(i), 7776000) for i in range(500)}
 
 
@@ -323,41 +323,53 @@ def test_top_k_parameter(spark, k):
     assert got == [(1, "a"), (2, "b"), (3, "c")][:k]
 
 
-class _StopAfter:
-    """A client factory that fails its task after a number of batches (a made-up outage)."""
+def _recorder(folder, fail_at=None):
+    """Clients that append each write to a file of their task, and fail once a key arrives (a made-up outage)."""
+    os.makedirs(folder, exist_ok=True)
 
-    def __init__(self, inner, batches):
-        self.inner, self.batches = inner, batches
+    class Client:
+        def __init__(self):
+            self.path = os.path.join(folder, uuid.uuid4().hex)
 
-    def __call__(self):
-        client, limit = self.inner(), self.batches
+        def put_batch(self, entries, ttl, batch_id):
+            if fail_at in dict(entries):
+                raise RuntimeError("store went away")
+            with open(self.path, "a", encoding="utf-8") as out:
+                out.writelines(f"{key}\t{value}\t{ttl}\n" for key, value in entries)
 
-        class Client:
-            sent = 0
+        def close(self):
+            pass
 
-            def put_batch(self, entries, ttl, batch_id):
-                if Client.sent >= limit:
-                    raise RuntimeError("store went away")
-                Client.sent += 1
-                client.put_batch(entries, ttl, batch_id)
+    return Client
 
-            def close(self):
-                client.close()
 
-        return Client()
+def _recorded(folder):
+    return [line for name in os.listdir(folder) for line in open(os.path.join(folder, name), encoding="utf-8")]
 
 
 def test_interrupted_load_then_resume(spark, tmp_path):
     entries = spark.createDataFrame([(f"k{i}", str(i)) for i in range(2000)], "key string, value string")
-    folder, progress = str(tmp_path / "store"), str(tmp_path / "progress")
-    factory = kv_store.WriteLogClientFactory(folder)
-    with pytest.raises(Exception):
-        kv_store.publish(entries, _StopAfter(factory, 2), batch_size=100, partitions=4, progress_folder=progress)
-    kv_store.publish(entries, factory, batch_size=100, partitions=4, progress_folder=progress)
-    state = {r.key: (r.value, r.ttl_seconds) for r in kv_store.store_state(spark, folder).collect()}
+    sent, log = str(tmp_path / "sent"), str(tmp_path / "store")
+    last_step = entries.where("pmod(xxhash64(key), 4) = 3").first().key
+    with pytest.raises(Exception, match="store went away"):
+        kv_store.publish_in_steps(entries, log, _recorder(sent, last_step), batch_size=100, step_rows=500)
+    finished = kv_store.read_write_log(spark, log).count()
+    assert 0 < finished < 2000
+    again = str(tmp_path / "again")
+    kv_store.publish_in_steps(entries, log, _recorder(again), batch_size=100, step_rows=500)
+    assert len(_recorded(again)) == 2000 - finished
+    state = {r.key: (r.value, r.ttl_seconds) for r in kv_store.store_state(spark, log).collect()}
     assert state == {f"k{i}": (str(i), 7776000) for i in range(2000)}
 
 
+def test_later_loads_win_whatever_the_clock_says(spark, tmp_path):
+    log = str(tmp_path / "store")
+    for load, value in ((8, "old"), (9, "new"), (10, "newest"), (9, "new again")):
+        kv_store.publish(spark.createDataFrame([("k", value), (value, value)], "key string, value string"), log, load=load)
+    state = {r.key: r.value for r in kv_store.store_state(spark, log).collect()}
+    assert state == {"k": "newest", "old": "old", "new again": "new again", "newest": "newest"}
+
+
 def test_collect_per_key_pieces_are_bounded_and_complete(spark):
     from placeflow.operators.keyed import collect_per_key, collect_per_key_pieces
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,31 +21,29 @@ def _entries(spark, first, n):
 
 
 def test_a_second_load_is_written_whole(spark, tmp_path):
-    store, progress = str(tmp_path / "store"), str(tmp_path / "progress")
+    store = str(tmp_path / "store")
     for first, n in ((0, 400), (400, 600)):
-        factory = kv_store.WriteLogClientFactory(store)
-        kv_store.publish(_entries(spark, first, n), factory, partitions=4, progress_folder=progress)
+        kv_store.publish_in_steps(_entries(spark, first, n), store, step_rows=150)
     assert kv_store.store_state(spark, store).count() == 1000
 
 
 def test_a_failed_task_records_nothing(spark, tmp_path):
     store = str(tmp_path / "store")
-    factory = kv_store.WriteLogClientFactory(store)
 
-    def failing():
-        client = factory()
-        put = client.put_batch
+    class Failing:
+        sent = 0
 
-        def put_once(entries, ttl, batch_id):
-            put(entries, ttl, batch_id)
-            raise RuntimeError("made-up outage")
+        def put_batch(self, entries, ttl, batch_id):
+            self.sent += 1
+            if self.sent > 1:
+                raise RuntimeError("made-up outage")
 
-        client.put_batch = put_once
-        return client
+        def close(self):
+            pass
 
     with pytest.raises(Exception, match="made-up outage"):
-        kv_store.publish(_entries(spark, 0, 400), failing, partitions=2)
-    assert not [f for f in os.listdir(store) if f.startswith("writes-")]
+        kv_store.publish(_entries(spark, 0, 400), store, Failing, batch_size=50, partitions=2)
+    assert kv_store.read_write_log(spark, store).count() == 0
 
 
 def test_store_merge_bridges_a_day_without_load(spark, sf001, tmp_path):
