@@ -31,18 +31,33 @@ def payload_of(param: Column) -> Column:
     return F.try_element_at(param, F.lit("json_str"))
 
 
-def parsed_payload(payload: Column) -> Column:
-    """The payload as a variant; NULL when it is not JSON.
+def is_one_value(payload: Column) -> Column:
+    """Whether nothing follows the first JSON value; the parsers below ignore what does.
 
-    The parser ignores text after a complete value.  So the payload is parsed
-    as the first of two array elements: with other text after it, the second
-    one is missing or the array is broken.
+    Only counts values, without building any.
     """
-    pair = F.try_variant_get(
-        F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"end"]'))), "$", "array<variant>"
+    return F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]"))) == 2
+
+
+def parsed_payload(payload: Column) -> Column:
+    """The payload as a variant; NULL when it is not JSON or an object in it repeats a key."""
+    return F.try_parse_json(payload)
+
+
+def repeats_keys(payload: Column) -> Column:
+    """Whether a payload that can't be parsed as a variant is strict JSON all the same."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(payload, "result string, _corrupt_record string", strict)["_corrupt_record"].isNull()
+
+
+def element_of_text(text: Column) -> Column:
+    """An element's checked fields and area as a variant, from its text; of a repeated key the last value counts."""
+    names = (*CHECKED_FIELDS, "area")
+    fields = F.from_json(text, ", ".join(f"{name} variant" for name in names))
+    present = F.map_filter(
+        F.create_map(*[c for name in names for c in (F.lit(name), fields[name])]), lambda _, value: value.isNotNull()
     )
-    whole = (F.size(pair) == 2) & (F.try_variant_get(F.try_element_at(pair, F.lit(2)), "$", "string") == "end")
-    return F.when(whole, F.try_element_at(pair, F.lit(1)))
+    return F.to_variant_object(present)
 
 
 def result_elements(parsed: Column) -> Column:

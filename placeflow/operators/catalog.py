@@ -30,11 +30,18 @@ def extract_log_payload(log: DataFrame) -> DataFrame:
 
 @per_context
 def _walk_columns() -> tuple:
-    parsed = {"_v": sg.parsed_payload(F.col("payload"))}
-    elements = {"_el": sg.result_elements(F.col("_v"))}
+    payload, repeated = F.col("payload"), F.coalesce("_r", F.lit(False))
+    whole = {"_one": F.coalesce(sg.is_one_value(payload), F.lit(False))}
+    parsed = {"_v": F.when(F.col("_one"), sg.parsed_payload(payload))}
+    again = {"_r": F.when(F.col("_one") & F.col("_v").isNull(), sg.repeats_keys(payload))}
+    elements = {
+        "_el": F.when(F.col("_v").isNotNull(), sg.result_elements(F.col("_v"))).when(
+            repeated, F.transform(sg.result_texts(payload), sg.element_of_text)
+        )
+    }
     kind = (
-        F.when(F.col("payload").isNull(), F.lit("no_payload"))
-        .when(F.col("_v").isNull(), F.lit("bad_json"))
+        F.when(payload.isNull(), F.lit("no_payload"))
+        .when(F.col("_v").isNull() & ~repeated, F.lit("bad_json"))
         .when(F.col("_el").isNull(), F.lit("no_result"))
         .otherwise(F.lit("walked"))
     )
@@ -44,7 +51,7 @@ def _walk_columns() -> tuple:
         "_st": sg.statuses(F.col("_el")),
     }
     ends = {"n_elements": F.size(F.col("_el")), "end_pos": sg.walk_end(F.col("_st"))}
-    return parsed, elements, walked, ends
+    return whole, parsed, again, elements, walked, ends
 
 
 def walk_payloads(payloads: DataFrame) -> DataFrame:
@@ -54,14 +61,9 @@ def walk_payloads(payloads: DataFrame) -> DataFrame:
     ``_el`` (array of variants), ``_tx`` (array of texts), ``_st`` (array of
     statuses), ``n_elements`` and ``end_pos`` (NULL when no element ends it).
     """
-    parsed, elements, walked, ends = _walk_columns()
-    return (
-        payloads.withColumns(parsed)
-        .withColumns(elements)
-        .withColumns(walked)
-        .withColumns(ends)
-        .drop("_v")
-    )
+    for columns in _walk_columns():
+        payloads = payloads.withColumns(columns)
+    return payloads.drop("_one", "_v", "_r")
 
 
 @per_context

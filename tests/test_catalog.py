@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from conftest import table_folder
+from placeflow.operators import catalog as cat
 from placeflow.operators.catalog import walk_payloads
 from placeflow.plans import catalog
 
@@ -182,3 +183,30 @@ def test_text_after_a_payload_makes_it_malformed(spark, tail):
     payload = '{"result": []}' + tail  # made up for the test
     rows = spark.createDataFrame([(1, payload)], "log_id long, payload string")
     assert walk_payloads(rows).first().kind == ("bad_json" if tail else "walked") == model_walk(payload)[0]
+
+
+def test_repeated_keys_keep_their_last_value(spark):
+    place = '{"displayname":"x","displayname":"b","address":"","oldaddr":"","area":3}'
+    payloads = [
+        '{"result":[],"a":1,"a":2}',
+        '{"result":[7],"result":[%s,%s]}' % (place, place),
+        '{"result":[%s,{"displayname":7,"displayname":"c","address":"\\n","area":1},null]}' % place,
+        '{"a":1,"a":2,"result":[{"displayname":"c","address":"","oldaddr":"","lng":1.50}]}',
+        '{"a":1,"a":2,"result":[{"displayname":"c","address":"","oldaddr":"","area":null}]}',
+        '{"a":1,"a":2,"result":{}}',
+        '{"a":1,"a":2,"result":[]} x',
+        '{"a":1,"a":2,"result":[]},{}',
+        "{'a':1,'a':2,'result':[]}",
+        '{"a":1,"a":2,"result":[',
+        '{"result":[]}{}',
+    ]
+    df = spark.createDataFrame(list(enumerate(payloads)), "log_id bigint, payload string")
+    walked = walk_payloads(df)
+    kinds = {r.log_id: (r.kind, r.end_pos) for r in walked.collect()}
+    entries = Counter((r.log_id, r.pos, r.key) for r in cat.key_catalog_entries(cat.explode_suggestions(walked)).collect())
+    want = Counter()
+    for i, payload in enumerate(payloads):
+        kind, rows, end = model_walk(payload)
+        assert kinds[i] == (kind, end), payload
+        want.update((i, pos, model_key(poi)) for pos, status, poi in rows if status == "keep")
+    assert entries == want
