@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeflow.llm.shared import read_table
+from placeflow.llm.shared import in_slices, read_table
 
 # The byte-level pre-tokenizer's split pattern.
 WORDS = regex.compile(
@@ -26,7 +26,7 @@ WORDS = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 SLICE_CHARS = 1 << 20  # text handled at once, to bound the memory of a task
-CACHED_WORDS = 200_000  # words remembered between batches; the memory is emptied beyond
+CACHED_WORDS = 100_000  # words remembered between batches; the memory is emptied beyond
 
 
 def _byte_letters() -> dict[str, int]:
@@ -157,11 +157,10 @@ def _gather(values: np.ndarray, ends: np.ndarray, runs: np.ndarray) -> np.ndarra
 def bpe_encode(text: Column, bpe: ByteBPE) -> Column:
     """Token ids of a text column as ``array<int>``; a null text has none (an empty array)."""
 
-    @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         return _encoded(texts, bpe)
 
-    return encode(text)
+    return F.arrow_udf(in_slices(encode), "array<int>")(text)
 
 
 def _encoded(texts: pa.Array, bpe: ByteBPE) -> pa.ListArray:
@@ -175,13 +174,12 @@ def bpe_recode(text: Column, bpe: ByteBPE) -> Column:
     The text is encoded once; two separate columns would each encode it.
     """
 
-    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def recode(texts: pa.Array) -> pa.Array:
         ids = _encoded(texts, bpe)
         decoded = pa.array((bpe.decode(_ids(a)) for a in ids), pa.string())
         return pa.StructArray.from_arrays([ids, decoded], names=["ids", "decoded"])
 
-    return recode(text)
+    return F.arrow_udf(in_slices(recode), "struct<ids: array<int>, decoded: string>")(text)
 
 
 def bpe_decode(ids: Column, bpe: ByteBPE) -> Column:

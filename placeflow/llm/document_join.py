@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeflow.llm.shared import connected_components, read_table, small, stored
+from placeflow.llm.shared import connected_components, in_slices, read_table, small, stored
 
 LETTERS = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))  # A-Z in lower case
 GROWTH = 1.4  # from one size class of documents to the next
@@ -125,14 +125,14 @@ def _features(percent: int, width: int):
             names=["size", "digest", "parts"],
         )
 
-    return F.arrow_udf(features, "struct<size:bigint,digest:binary,parts:array<bigint>>")
+    return F.arrow_udf(in_slices(features), "struct<size:bigint,digest:binary,parts:array<bigint>>")
 
 
 def _tokens(width: int):
     def tokens(texts: pa.Array) -> pa.Array:
         return pa.array((shingle_set(t.as_py() or "", width).tobytes() for t in texts), pa.binary())
 
-    return F.arrow_udf(tokens, "binary")
+    return F.arrow_udf(in_slices(tokens), "binary")
 
 
 def links_between(queries: list[np.ndarray], group: list[np.ndarray], percent: int) -> list[tuple[int, int]]:

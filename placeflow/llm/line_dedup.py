@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeflow.llm.document_join import links_in_groups
-from placeflow.llm.shared import connected_components, read_table, small, stored
+from placeflow.llm.shared import connected_components, in_slices, read_table, small, stored
 
 SHINGLE = 8  # bytes of a shingle; a power of two
 BANDS = 8
@@ -163,7 +163,7 @@ def _similar_classes(lines: DataFrame, docs: DataFrame) -> DataFrame:
         .select(F.col("digest").alias("id"), F.col("band").alias("group"), "size", "known")
     )
     members = stored(members, "open-lines")
-    tokens = F.arrow_udf(_tokens, "binary")
+    tokens = F.arrow_udf(in_slices(_tokens), "binary")
     more = links_in_groups(members, texts.toDF("id", "text"), tokens, round(100 * SIMILARITY))
     return connected_components(verified.union(more), "line-components").toDF("digest", "component")
 
@@ -177,7 +177,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     added, or replaced.  Null texts stay null.  Rows with the same doc_id and
     text count as one document, and keep the same lines.
     """
-    digests = F.arrow_udf(_line_digests, "array<struct<at:int,digest:bigint,bands:array<bigint>>>")
+    digests = F.arrow_udf(in_slices(_line_digests), "array<struct<at:int,digest:bigint,bands:array<bigint>>>")
     without = F.arrow_udf(_without, "string")
     docs = docs.withColumn("_doc", F.xxhash64("doc_id", "text"))
     lines = stored(

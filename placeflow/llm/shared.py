@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +28,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+SLICE_BYTES = 4 << 20
+
+
+def in_slices(function: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """``function`` applied to a few megabytes of a batch at a time.
+
+    Batches are limited by rows, not by size.  What a function needs besides its
+    result then grows with the slice instead of the batch, and workers, which
+    stay alive between tasks, hold less memory.
+    """
+
+    @wraps(function)
+    def sliced(values: pa.Array) -> pa.Array:
+        rows = max(1, len(values) * SLICE_BYTES // max(values.nbytes, 1))
+        parts = [function(values.slice(at, rows)) for at in range(0, max(len(values), 1), rows)]
+        pa.default_memory_pool().release_unused()
+        return parts[0] if len(parts) == 1 else pa.concat_arrays(parts)
+
+    return sliced
+
+
 BROADCAST_ROWS = 1_000_000  # narrow rows that every executor can hold
 
 
