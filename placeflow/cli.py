@@ -21,15 +21,25 @@ if __package__ in (None, ""):
 
 from pyspark.sql import SparkSession
 
-from placeflow.plans import catalog, daily_tables, hot_places, publishing, serving, trips
+from placeflow.plans import (
+    catalog,
+    daily_tables,
+    hot_places,
+    personal_history,
+    publishing,
+    serving,
+    text_tables,
+    trips,
+)
 from placeflow.plans.common import RUN_DATE_KEY, resolve_range, resolve_run_date
 from placeflow.sinks import kv_store
 from placeflow.sources.tables import days_between
+from placeflow.streaming import publish_stream
 
 
-DAILY_JOBS = ("city_hot_places", "city_hot_places_own_coords", "poi_catalog", "serving_refresh")
-OTHER_JOBS = ("daily_tables", "publish_catalog", "trip_documents", "override_table")
-NEED_OUTPUT = (*DAILY_JOBS, "daily_tables", "trip_documents")
+DAILY_JOBS = ("city_hot_places", "city_hot_places_own_coords", "poi_catalog", "serving_refresh", "personal_history")
+OTHER_JOBS = ("daily_tables", "text_tables", "publish_catalog", "publish_stream", "trip_documents", "override_table")
+NEED_OUTPUT = (*DAILY_JOBS, "daily_tables", "text_tables", "trip_documents")
 
 
 def _days(spark: SparkSession, args) -> list[dt.date]:
@@ -45,11 +55,13 @@ def main(argv: list[str] | None = None) -> int:
         "job",
         choices=[*DAILY_JOBS, *OTHER_JOBS],
     )
-    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs, or catalog:<database>")
+    parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs, or catalog:<database>; for text_tables one text folder per table")
     parser.add_argument("--out", help="output root")
     parser.add_argument("--date", help="run date, yyyy-MM-dd or yyyyMMdd")
     parser.add_argument("--start", help="first day of a range")
     parser.add_argument("--end", help="last day of a range")
+    parser.add_argument("--log", help="folder for the log of store writes; a stopped publish_catalog goes on from it")
+    parser.add_argument("--index", type=int, default=0, help="target store of personal_history")
     parser.add_argument("--redis-host", help="publish to this Redis server instead of a write log")
     parser.add_argument("--redis-port", type=int, default=6379)
     parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
@@ -83,7 +95,16 @@ def main(argv: list[str] | None = None) -> int:
         landed = daily_tables.load_daily_partitions(spark, args.tables, out_root=args.out)
         report |= {"partitions": landed.count()}
     elif args.job == "publish_catalog":
-        report |= {"keys": publishing.publish_poi_catalog(spark, args.tables, factory).count()}
+        report |= {"keys": publishing.resume_catalog_publish(spark, args.tables, args.log, factory).count()}
+    elif args.job == "publish_stream":
+        report |= {"keys": publish_stream.catalog_publish_stream(spark, args.tables, args.log, factory).count()}
+    elif args.job == "personal_history":
+        for day in _days(spark, args):
+            places = personal_history.publish_personal_history(spark, args.tables, day, args.index, args.out, factory)
+            report[str(day)] = places.count()
+    elif args.job == "text_tables":
+        folders = {name: f"{args.tables.rstrip('/')}/{name}" for name in text_tables.TEXT_TABLES}
+        report |= {"lines": text_tables.land_text_files(spark, folders, args.out).count()}
     elif args.job == "trip_documents":
         docs = trips.trip_serving_documents(spark, args.tables, args.out)
         docs.write.mode("overwrite").parquet(f"{args.out.rstrip('/')}/documents")

@@ -13,6 +13,9 @@ from placeflow.sources.tables import read_table, table_path
 from placeflow.sources.text_files import read_text_files
 
 
+TEXT_TABLES = ("trip_lines", "override_lines", "catalog_lines")
+
+
 def land_text_files(spark: SparkSession, folders: dict[str, str], out_root: str | None = None) -> DataFrame:
     """Write a table (line_id, line) for each named folder of text files; return all lines.
 
