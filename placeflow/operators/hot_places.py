@@ -20,28 +20,38 @@ COUNT_COLUMNS = ["direction", "area", "name", "address", "lng", "lat", "order_co
 RANKED_COLUMNS = ["direction", "area", "rank", "name", "address", "lng", "lat", "order_count"]
 
 
-def count_places(endpoints: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Endpoints counted per (``by``..., direction, area, name).
+def tally_places(endpoints: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Endpoints counted per (``by``..., direction, area, name), with the latest one's details.
 
-    Names compare as exact text and a NULL area forms its own group.  The
-    address and position come together from the endpoint of the highest
-    (order_id, feed), so that fields never mix across rows.
+    Names compare as exact text and a NULL area forms its own group.
+    ``latest`` holds the address and position of the endpoint with the highest
+    (order_id, feed), so that fields never mix across rows and tallies of
+    several days can be added up.
     """
-    keys = [*(by or []), "direction", "area", "name"]
-    rep = F.max(F.struct("order_id", "feed", "address", "lng", "lat"))
-    return (
-        endpoints.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("order_count"), rep.alias("_rep"))
-        .select(
-            *keys,
-            F.col("_rep.address").alias("address"),
-            F.col("_rep.lng").alias("lng"),
-            F.col("_rep.lat").alias("lat"),
-            "order_count",
-        )
+    latest = F.max(F.struct("order_id", "feed", "address", "lng", "lat"))
+    return endpoints.groupBy(*(by or []), "direction", "area", "name").agg(
+        F.count(F.lit(1)).alias("order_count"), latest.alias("latest")
+    )
+
+
+def pool_tallies(tallies: DataFrame) -> DataFrame:
+    """Tallies of several days added up, as if their endpoints had been counted together."""
+    return tallies.groupBy("direction", "area", "name").agg(
+        F.sum("order_count").alias("order_count"), F.max("latest").alias("latest")
     )
 
 
+def with_details(tallies: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Tallies with address and position as columns of their own."""
+    details = [F.col(f"latest.{c}").alias(c) for c in ("address", "lng", "lat")]
+    return tallies.select(*(by or []), "direction", "area", "name", *details, "order_count")
+
+
+def count_places(endpoints: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Endpoints counted per (``by``..., direction, area, name), each place with one endpoint's details."""
+    return with_details(tally_places(endpoints, by), by)
+
+
 def top_places(counted: DataFrame, k: int = DEFAULT_TOP_K, by: list[str] | None = None) -> DataFrame:
     """The k most counted places per (``by``..., direction, area), with a hard cut.
 

@@ -291,15 +291,6 @@ def top_destinations_per_city(spark: SparkSession, root: str, run_date=None, k:
     return ranked.select("area", "rank", "name", "address", "lng", "lat", "order_count")
 
 
-def hot_places_over_span(
-    spark: SparkSession, root: str, start_date=None, end_date=None, k: int = hp.DEFAULT_TOP_K
-) -> DataFrame:
-    """Top-k places per city with orders of a whole date range pooled."""
-    start, end = resolve_range(spark, start_date, end_date)
-    valid = valid_orders(spark, root, days_between(start, end))
-    return ranked_places(valid, k).select(*hp.RANKED_COLUMNS)
-
-
 def hot_places_by_day(
     spark: SparkSession, root: str, days: list[dt.date] | None, k: int = hp.DEFAULT_TOP_K,
     origin_position: str = "destination",
@@ -309,44 +300,6 @@ def hot_places_by_day(
     return ranked_places(valid, k, origin_position, by=["run_date"])
 
 
-def place_rank_changes(spark: SparkSession, root: str, run_date=None, k: int = hp.DEFAULT_TOP_K) -> DataFrame:
-    """How each city's top-k list changed from the previous day.
-
-    One row per (direction, area, name) in the top k of run_date or of the
-    day before: ``rank`` and ``previous_rank`` (NULL where absent), ``change``
-    ('entered', 'left' or 'stayed') and ``rank_gain`` (previous_rank - rank
-    for places that stayed).  Each day is ranked from a read of its own
-    partitions; the join is between two lists of at most k rows per city.
-    """
-    day = resolve_run_date(spark, run_date)
-    before = day - dt.timedelta(days=1)
-    today = ranked_places(valid_orders(spark, root, [day]), k).select(
-        "direction", F.col("area").alias("_area_t"), F.col("name").alias("_name_t"), "rank"
-    ).withColumnRenamed("direction", "_dir_t")
-    prior = ranked_places(valid_orders(spark, root, [before]), k).select(
-        F.col("direction").alias("_dir_p"), F.col("area").alias("_area_p"),
-        F.col("name").alias("_name_p"), F.col("rank").alias("previous_rank"),
-    )
-    same = (
-        (F.col("_dir_t") == F.col("_dir_p"))
-        & F.col("_area_t").eqNullSafe(F.col("_area_p"))
-        & (F.col("_name_t") == F.col("_name_p"))
-    )
-    joined = today.join(prior, same, "full_outer")
-    return joined.select(
-        F.coalesce("_dir_t", "_dir_p").alias("direction"),
-        F.when(F.col("_dir_t").isNotNull(), F.col("_area_t")).otherwise(F.col("_area_p")).alias("area"),
-        F.coalesce("_name_t", "_name_p").alias("name"),
-        "rank",
-        "previous_rank",
-        F.when(F.col("previous_rank").isNull(), F.lit("entered"))
-        .when(F.col("rank").isNull(), F.lit("left"))
-        .otherwise(F.lit("stayed"))
-        .alias("change"),
-        (F.col("previous_rank") - F.col("rank")).alias("rank_gain"),
-    )
-
-
 # ------------------------------------------------------------ writing jobs
 
 

@@ -8,7 +8,7 @@ import os
 from compare import bag
 from pyspark.sql import functions as F
 from conftest import table_folder
-from placeflow.plans import catalog, hot_places, publishing, trips
+from placeflow.plans import catalog, hot_places, place_counts, publishing, trips
 from placeflow.sinks.snapshot import read_lines, write_lines
 from placeflow.streaming.catalog_stream import poi_catalog_stream
 from placeflow.streaming.hot_places_stream import hot_places_stream
@@ -62,7 +62,7 @@ def test_day_without_orders_writes_empty_folders(spark, sf001, tmp_path):
 
 
 def test_span_counts_sum_the_days(spark, sf001):
-    span = hot_places.hot_places_over_span(spark, sf001, "2026-03-05", "2026-03-06", k=100000)
+    span = place_counts.hot_places_over_span(spark, sf001, "2026-03-05", "2026-03-06", k=100000)
     one = hot_places.count_places(spark, sf001, "2026-03-05")
     two = hot_places.count_places(spark, sf001, "2026-03-06")
     total = {}
@@ -152,7 +152,7 @@ def test_odd_sample_runs_every_writing_job(spark, tmp_path):
 
 def test_place_rank_changes_match_the_two_days(spark, sf001):
     day, before = dt.date(2026, 3, 5), dt.date(2026, 3, 4)
-    changes = hot_places.place_rank_changes(spark, sf001, day, k=20).collect()
+    changes = place_counts.place_rank_changes(spark, sf001, day, k=20).collect()
     today = {(r.direction, r.area, r.name): r.rank for r in hot_places.city_hot_places(spark, sf001, day, k=20).collect()}
     prior = {(r.direction, r.area, r.name): r.rank for r in hot_places.city_hot_places(spark, sf001, before, k=20).collect()}
     got = {(r.direction, r.area, r.name): (r.rank, r.previous_rank, r.change, r.rank_gain) for r in changes}

@@ -10,7 +10,7 @@ import pytest
 
 from compare import assert_same_bag
 from conftest import table_folder
-from placeflow.plans import catalog, hot_places, publishing, trips
+from placeflow.plans import catalog, hot_places, place_counts, publishing, trips
 from placeflow.plans.sql import reference_sql
 
 QUERIES = {
@@ -31,7 +31,7 @@ QUERIES = {
     "city_hot_places": hot_places.city_hot_places,
     "city_hot_places_own_coords": hot_places.city_hot_places_own_coords,
     "top_places_per_city": hot_places.top_places_per_city,
-    "hot_places_over_span": hot_places.hot_places_over_span,
+    "hot_places_over_span": place_counts.hot_places_over_span,
     "top_destinations_per_city": hot_places.top_destinations_per_city,
     "stage_counts": hot_places.stage_counts,
     "daily_stage_counts": hot_places.daily_stage_counts,
@@ -55,7 +55,7 @@ QUERIES = {
     "export_hot_lines": hot_places.export_hot_lines,
     "rerun_hot_places_day": hot_places.rerun_hot_places_day,
     "city_hot_places_backfill": hot_places.city_hot_places_backfill,
-    "place_rank_changes": hot_places.place_rank_changes,
+    "place_rank_changes": place_counts.place_rank_changes,
 }
 
 SQL = reference_sql()
