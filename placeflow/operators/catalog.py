@@ -14,7 +14,7 @@ popular key never concentrates its raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeflow.functions import suggestions as sg
@@ -160,14 +160,29 @@ def payload_quality(walked: DataFrame) -> DataFrame:
     )
 
 
+def _same_numbers(json: Column) -> Column:
+    """JSON text with equal numbers written alike: ``1.0E2`` and ``100.0`` as ``100``."""
+    tokens = F.regexp_extract_all(json, F.lit(r'"(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+-]*+|[^"0-9-]++'), F.lit(0))
+
+    def plain(token: Column) -> Column:
+        decimals = [token.try_cast(t).cast("string") for t in ("decimal(38,18)", "decimal(38,0)")]
+        exact = F.when(token.contains("E"), F.coalesce(*decimals, token)).otherwise(token)
+        fraction = token.rlike("^-?[0-9]") & exact.contains(".")
+        return F.when(fraction, F.regexp_replace(exact, r"\.?0+$", "")).otherwise(exact)
+
+    # Parsed values print an exponent or a zero fraction only for numbers given with an exponent.
+    return F.when(json.rlike(r"[0-9]E-?[0-9]|\.0(?![0-9])"), F.array_join(F.transform(tokens, plain), "")).otherwise(json)
+
+
 def key_conflicts(entries: DataFrame) -> DataFrame:
     """Keys whose kept elements hold two or more different JSON values.
 
     Values compare as JSON: the canonical text of the parsed value, so key
-    order and spacing do not matter.  Two small aggregations (per key and
-    value, then per key) avoid a distinct aggregate over raw rows.
+    order, spacing and the way a number is written do not matter.  Two small
+    aggregations (per key and value, then per key) avoid a distinct aggregate
+    over raw rows.
     """
-    canonical = F.coalesce(F.to_json(F.try_parse_json(F.col("value"))), F.col("value"))
+    canonical = F.coalesce(_same_numbers(F.to_json(F.try_parse_json(F.col("value")))), F.col("value"))
     per_value = entries.groupBy("key", canonical.alias("_canon")).agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_value.groupBy("key")

@@ -3,9 +3,9 @@
 The daily job reads one day of the three order feeds, validates each order,
 splits it into an origin and a destination endpoint, drops endpoints outside
 the plausible area or with a placeholder name, counts each place, and keeps
-the k most used places per city and direction.  It writes two line files per
-day, ``<yyyyMMdd>.from`` and ``<yyyyMMdd>.to``, and reports its stage
-counts.  The report queries below reuse the same steps over one day, a
+the k most used places per city and direction.  It writes a table
+``<yyyyMMdd>.places`` and two line files ``<yyyyMMdd>.from`` and
+``<yyyyMMdd>.to`` per day, and reports its stage counts.  The report queries below reuse the same steps over one day, a
 range of days or every day.
 """
 
@@ -26,7 +26,7 @@ from placeflow.plans.common import (
     resolve_range,
     resolve_run_date,
 )
-from placeflow.sinks.snapshot import write_lines, written
+from placeflow.sinks.snapshot import write_lines, write_table, written
 from placeflow.functions.geo import bd09_to_gcj02
 from placeflow.functions.labels import compose_label, split_label
 from placeflow.functions.text import to_double
@@ -305,7 +305,7 @@ def hot_places_by_day(
 
 @dataclass
 class HotPlacesReport:
-    """What a run wrote and counted; ``ranked`` holds the written rows with their ``run_date``."""
+    """What a run wrote and counted; ``ranked`` reads the written rows back, with their ``run_date``."""
 
     folders: list[str]
     valid_orders: int
@@ -314,17 +314,6 @@ class HotPlacesReport:
     ranked: DataFrame
 
 
-def _write_days(ranked: DataFrame, out_root: str, days: list[dt.date]) -> list[str]:
-    """Write each day's line files, replacing that day's earlier output."""
-    folders = []
-    for day in days:
-        for direction in ("from", "to"):
-            rows = ranked.where((F.col("run_date") == F.lit(day)) & (F.col("direction") == direction))
-            folders.append(f"{out_root.rstrip('/')}/{day_text(day)}.{direction}")
-            write_lines(hp.hot_lines(rows).select("line"), folders[-1])
-    return folders
-
-
 def run_city_hot_places(
     spark: SparkSession,
     root: str,
@@ -335,10 +324,10 @@ def run_city_hot_places(
 ) -> HotPlacesReport:
     """Compute, write and report the hot places of each of ``days``.
 
-    The ranked result (at most k rows per city, direction and day) is written
-    once to the shared folder; each line file is made from its own partition
-    of it.  The stage counts are observed on the way, without a second pass
-    over the orders, and logged.
+    Each day's ranked rows (at most k per city and direction) replace its
+    ``<yyyyMMdd>.places`` table, and the day's line files are made from that.
+    Several days are computed together first.  The stage counts are observed
+    on the way, without a second pass over the orders, and logged.
     """
     observed = Observation("hot_places_stages")
     valid = valid_orders(spark, root, days)
@@ -350,10 +339,20 @@ def run_city_hot_places(
         F.count_if(ords.endpoint_kept(F.col("to_name"), F.col("to_lng"), F.col("to_lat"))).alias("to_kept"),
     )
     ranked = ranked_places(valid, k, origin_position, by=["run_date"])
-    ranked = written(ranked, fresh_folder(spark, "ranked_places"), "run_date", "direction")
+    if len(days) > 1:
+        ranked = written(ranked, fresh_folder(spark, "ranked_places"), "run_date")
+    stems = [f"{out_root.rstrip('/')}/{day_text(day)}" for day in days]
+    folders = []
+    for day, stem in zip(days, stems):
+        write_table(ranked.where(F.col("run_date") == F.lit(day)) if len(days) > 1 else ranked, f"{stem}.places")
+        places = spark.read.schema(ranked.schema).parquet(f"{stem}.places")
+        for direction in ("from", "to"):
+            folders.append(f"{stem}.{direction}")
+            write_lines(hp.hot_lines(places.where(F.col("direction") == direction)).select("line"), folders[-1])
     counts = {name: int(observed.get.get(name, 0)) for name in ("valid_orders", "from_kept", "to_kept")}
     log.info("hot places of %s to %s: %s", min(days), max(days), counts)
-    return HotPlacesReport(folders=_write_days(ranked, out_root, days), ranked=ranked, **counts)
+    kept = spark.read.schema(ranked.schema).parquet(*(f"{stem}.places" for stem in stems))
+    return HotPlacesReport(folders=folders, ranked=kept, **counts)
 
 
 def _written_day(spark: SparkSession, root: str, run_date, out_root: str | None, job: str, **options) -> DataFrame:
@@ -377,7 +376,7 @@ def write_city_hot_places_own_coords(
 
 
 def rerun_hot_places_day(spark: SparkSession, root: str, run_date=None, out_root: str | None = None) -> DataFrame:
-    """Recompute one day and replace its output whole; return the ranked rows."""
+    """Recompute one day and replace its output whole; return the ranked rows as read back from it."""
     return write_city_hot_places(spark, root, run_date, out_root)
 
 

@@ -38,6 +38,7 @@ def poi_catalog_stream(
         .dropDuplicates(["run_date", "key"])
     )
     run_until_caught_up(
+        spark,
         firsts.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/catalog"),
         f"{folder}/checkpoint",
         timeout_s,

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from placeflow.plans.common import default_output_root, local_path
 from placeflow.sources.tables import catalog_table, read_table, table_path
@@ -40,9 +43,37 @@ def run_folder(spark: SparkSession, job: str, root: str) -> str:
     return f"{default_output_root(spark, job)}/{tag}"
 
 
-def run_until_caught_up(query_builder, checkpoint: str, timeout_s: float | None = None) -> None:
+# State lives on the executors' disks, so that it may outgrow their memory, and each batch saves only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state on disk, unless the session chooses a state store itself.
+
+    A stream that goes on from a checkpoint keeps the store it began with.
+    """
+    chosen = {} if next(iter(STATE_SETTINGS)) in spark.conf.getAll else STATE_SETTINGS
+    for key, value in chosen.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in chosen:
+            spark.conf.unset(key)
+
+
+def run_until_caught_up(
+    spark: SparkSession, query_builder: DataStreamWriter, checkpoint: str, timeout_s: float | None = None
+) -> None:
     """Start a stream that processes all input available now, then wait for it to finish."""
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    with state_on_disk(spark):
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination(timeout_s)
     if q.isActive:
         q.stop()

@@ -46,6 +46,7 @@ def catalog_publish_stream(
         kv_store.publish(batch, f"{folder}/store", client_factory, ttl_seconds, batch_size, load=batch_id)
 
     run_until_caught_up(
+        spark,
         latest.writeStream.outputMode("update").foreachBatch(upsert),
         f"{folder}/checkpoint",
         timeout_s,

@@ -210,3 +210,16 @@ def test_repeated_keys_keep_their_last_value(spark):
         assert kinds[i] == (kind, end), payload
         want.update((i, pos, model_key(poi)) for pos, status, poi in rows if status == "keep")
     assert entries == want
+
+
+def test_conflicts_compare_numbers_by_value(spark):
+    values = {
+        "same": ['{"a": 1e2, "b": "1e2 \\" 1.0"}', '{"b": "1e2 \\" 1.0", "a": 100}', '{"a": 100.0, "b": "1e2 \\" 1.0"}'],
+        "small": ["[1e-4, -2.50, 0e0]", "[0.0001, -2.5, 0]"],
+        "large": ["1e25", "10000000000000000000000000", "1.23456789e7", "12345678.9"],
+        "text": ['{"a": "1.0"}', '{"a": "1"}', '{"a": 1e0}', '{"a": 1}'],
+        "digits": ["9007199254740993", "9007199254740992"],
+    }
+    entries = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "key string, value string")
+    got = {r.key: (r.elements, r.distinct_values) for r in cat.key_conflicts(entries).collect()}
+    assert got == {"large": (4, 2), "text": (4, 3), "digits": (2, 2)}

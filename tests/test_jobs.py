@@ -52,6 +52,8 @@ def test_rerun_replaces_the_day(spark, sf001, tmp_path):
     lines = hot_places.export_hot_lines(spark, sf001, day).where("direction = 'from'").select("line")
     assert bag(read_lines(spark, f"{out}/20260305.from").collect()) == bag(lines.collect())
     assert read_lines(spark, f"{out}/20260306.from").count() > 0
+    # The returned rows are read from the day's output itself, so damage to it shows.
+    assert again.inputFiles() and all("/20260305.places/" in f for f in again.inputFiles())
 
 
 def test_day_without_orders_writes_empty_folders(spark, sf001, tmp_path):
@@ -81,6 +83,14 @@ def test_hot_places_stream_equals_backfill(spark, sf001, tmp_path):
     assert bag(again.collect()) == bag(streamed.collect())
 
 
+def test_streams_keep_their_state_on_disk(spark, sf001, tmp_path):
+    before = dict(spark.conf.getAll)
+    poi_catalog_stream(spark, sf001, folder=str(tmp_path / "c"))
+    assert dict(spark.conf.getAll) == before
+    kept = {f.suffix for f in (tmp_path / "c/checkpoint/state").rglob("*") if f.is_file()}
+    assert kept & {".zip", ".changelog"} and ".delta" not in kept
+
+
 def test_poi_catalog_stream_equals_backfill(spark, sf001, tmp_path):
     streamed = poi_catalog_stream(spark, sf001, folder=str(tmp_path / "c"))
     back = catalog.poi_catalog_backfill(spark, sf001, out_root=str(tmp_path / "b"))
