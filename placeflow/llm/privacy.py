@@ -9,15 +9,16 @@ domain.  Everything runs in built-in functions.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeflow.llm.shared import read_table
+from placeflow.llm.shared import free_name, read_table
 
 ROUNDS = 8
-KEY_SETTING = "spark.placeflow.pseudonymKey"
+KEY_SETTING = "spark.placeflow.pseudonymSecret"  # Spark hides the values of settings with "secret" in their name
 
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -31,7 +32,7 @@ PATTERNS = {
 ANY = "|".join(PATTERNS.values())
 
 
-def feistel(value: Column, left: Column, right: Column, key: str, kind: str) -> Column:
+def feistel(value: Column, left: Column, right: Column, key: Column, kind: str) -> Column:
     """A keyed permutation of the whole numbers from 0 to ``left * right - 1``.
 
     The number is split into a part below ``left`` and one below ``right``;
@@ -39,7 +40,7 @@ def feistel(value: Column, left: Column, right: Column, key: str, kind: str) ->
     """
 
     def mixed(part: Column, step: Column) -> Column:
-        digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), step.cast("string"), part.cast("string")), 256)
+        digest = F.sha2(F.concat_ws("|", key, F.lit(kind), step.cast("string"), part.cast("string")), 256)
         return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
 
     def round_(s: Column, step: Column) -> Column:
@@ -96,13 +97,13 @@ def _power(n: Column) -> Column:
     return F.rpad(F.lit("1"), n + 1, F.lit("0")).cast("long")
 
 
-def _permuted(digits: Column, key: str, kind: str) -> Column:
+def _permuted(digits: Column, key: Column, kind: str) -> Column:
     n = F.char_length(digits)
     half = (n / 2).cast("int")
     return F.lpad(feistel(_number(digits), _power(n - half), _power(half), key, kind).cast("string"), n, F.lit("0"))
 
 
-def _card(v: Column, key: str) -> Column:
+def _card(v: Column, key: Column) -> Column:
     """A valid card number's pseudonym: same first digit and layout, valid check digit."""
     d = _digits(v)
     n = F.char_length(d)
@@ -111,7 +112,7 @@ def _card(v: Column, key: str) -> Column:
     return F.when(_luhn(d) == 0, _laid_out(v, F.concat(body, check.cast("string"))))
 
 
-def _phone(v: Column, key: str) -> Column:
+def _phone(v: Column, key: Column) -> Column:
     """Numbers of 8 to 15 digits: the last ten digits (or all but the first) are permuted."""
     d = _digits(v)
     n = F.char_length(d)
@@ -120,7 +121,7 @@ def _phone(v: Column, key: str) -> Column:
     return F.when(n.between(8, 15), _laid_out(v, new))
 
 
-def _ssn(v: Column, key: str) -> Column:
+def _ssn(v: Column, key: Column) -> Column:
     """Areas 001 to 899 without 666, groups from 01 and serials from 0001 stay in that range."""
     area, group, serial = (_number(v.substr(a, n)) for a, n in ((1, 3), (5, 2), (8, 4)))
     valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
@@ -132,7 +133,7 @@ def _ssn(v: Column, key: str) -> Column:
     return F.when(valid, F.concat_ws("-", *(F.lpad(x.cast("string"), n, F.lit("0")) for x, n in parts)))
 
 
-def _ip(v: Column, key: str) -> Column:
+def _ip(v: Column, key: Column) -> Column:
     octets = F.transform(F.split(v, r"\."), lambda o: o.cast("long"))
     value = F.aggregate(octets, F.lit(0).cast("long"), lambda s, o: s * 256 + o)
     new = feistel(value, F.lit(65536), F.lit(65536), key, "ip")
@@ -140,7 +141,7 @@ def _ip(v: Column, key: str) -> Column:
     return F.when(F.forall(octets, lambda o: o < 256), F.concat_ws(".", *texts))
 
 
-def _date(v: Column, key: str) -> Column:
+def _date(v: Column, key: Column) -> Column:
     """Dates of the years 1000 to 9999 move within their century.
 
     A century has 36,525 days if its first year is a multiple of 400, else
@@ -165,11 +166,11 @@ def _date(v: Column, key: str) -> Column:
     return out
 
 
-def _email(v: Column, key: str) -> Column:
-    return F.concat(F.lit("u"), F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lower(v)), 256), 1, 16), F.lit("@pseudonym.invalid"))
+def _email(v: Column, key: Column) -> Column:
+    return F.concat(F.lit("u"), F.substring(F.sha2(F.concat_ws("|", key, F.lower(v)), 256), 1, 16), F.lit("@pseudonym.invalid"))
 
 
-PSEUDONYMS: dict[str, Callable[[Column, str], Column]] = {
+PSEUDONYMS: dict[str, Callable[[Column, Column], Column]] = {
     "email": _email,
     "ssn": _ssn,
     "date": _date,
@@ -186,13 +187,17 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     ``n_ip``, ``n_phone`` and ``n_card`` are added, or replaced if they exist.
     A value that fails its format's check stays as it is.  Null and empty texts
     stay null and empty, with counts of 0.
+
+    Whoever has the key can undo the pseudonyms.  It is read from a table of one
+    row, so that no plan, and so no log of plans, shows it.
     """
-    text = F.col("text")
+    text, held, secret = F.col("text"), free_name(docs, "found"), free_name(docs, "key")
+    key_table = docs.sparkSession.createDataFrame([(key,)], "key string")
 
     def replaced(v: Column) -> Column:
         kind, new = None, None
         for name, pattern in PATTERNS.items():
-            case, pseudonym = v.rlike(f"^(?:{pattern})$"), PSEUDONYMS[name](v, key)
+            case, pseudonym = v.rlike(f"^(?:{pattern})$"), PSEUDONYMS[name](v, F.col(secret))
             kind = F.when(case, F.lit(name)) if kind is None else kind.when(case, F.lit(name))
             new = F.when(case, pseudonym) if new is None else new.when(case, pseudonym)
         return F.struct(kind.alias("kind"), v.alias("old"), new.alias("new"))
@@ -202,25 +207,26 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     found = F.when(
         text.rlike("[0-9@]"), F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), replaced)
     ).otherwise(none)
-    pairs = F.arrays_zip(F.split(text, ANY, -1).alias("gap"), F.col("_found").alias("match"))
+    pairs = F.arrays_zip(F.split(text, ANY, -1).alias("gap"), F.col(held).alias("match"))
     rebuilt = F.array_join(
         F.transform(pairs, lambda p: F.concat(p["gap"], F.coalesce(p["match"]["new"], p["match"]["old"], F.lit("")))),
         "",
     )
 
     def count(kind: str) -> Column:
-        return F.size(F.filter("_found", lambda m: (m["kind"] == kind) & m["new"].isNotNull())).cast("long")
+        return F.size(F.filter(held, lambda m: (m["kind"] == kind) & m["new"].isNotNull())).cast("long")
 
     counts = {f"n_{kind}": count(kind) for kind in PATTERNS}
-    changed = docs.withColumn("_found", found)
-    return changed.withColumns({"text": F.when(F.size("_found") > 0, rebuilt).otherwise(text)} | counts).drop("_found")
+    changed = docs.withColumn(secret, key_table.scalar()).withColumn(held, found)
+    return changed.withColumns({"text": F.when(F.size(held) > 0, rebuilt).otherwise(text)} | counts).drop(held, secret)
 
 
 def private_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced.
 
-    The key is the setting ``spark.placeflow.pseudonymKey``; without one, a
-    fixed text that keeps results repeatable but protects nothing.
+    The key is the setting ``spark.placeflow.pseudonymSecret``.  Without one
+    every run takes a new random key: values stay linked within the run's
+    result, and nobody can undo them.
     """
-    key = spark.conf.get(KEY_SETTING, "not secret")
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     return pseudonymize(read_table(spark, folder, "documents").select("doc_id", "text"), key)

@@ -28,6 +28,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """A name for a helper column that no column of ``df`` has."""
+    taken, name = {c.lower() for c in df.columns}, f"_{name}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 SLICE_BYTES = 4 << 20
 
 

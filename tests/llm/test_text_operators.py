@@ -224,6 +224,17 @@ def test_widely_copied_tokens_are_not_owned(spark):
     assert {r["n_owned"] for r in secret_scan.find_secrets(rows).collect()} == {0}
 
 
+def test_pseudonym_key_stays_out_of_plans(spark):
+    # A key and an address made up for this test.
+    rows = spark.createDataFrame([(1, "write to ann@example.org", 5, 6)], "doc_id long, text string, _found int, _key int")
+    got = privacy.pseudonymize(rows, "key-of-this-test")
+    (row,) = got.collect()
+    assert row.text.startswith("write to u") and (row["_found"], row["_key"]) == (5, 6)
+    assert "key-of-this-test" not in got._jdf.queryExecution().toString()
+    again, other = (privacy.pseudonymize(rows, k).first().text for k in ("key-of-this-test", "another"))
+    assert again == row.text != other
+
+
 def test_pseudonyms_keep_format_and_links(spark, docs, empty):
     # Made-up personal data; the card number passes the Luhn check.
     text = "call +1 (202) 555-0143 or a.b@mail.example.com, card 4111 1111 1111 1111, 10.0.0.7, ssn 123-45-6789, 1987-02-28"
@@ -240,7 +251,7 @@ def test_pseudonyms_keep_format_and_links(spark, docs, empty):
 
 
 def test_feistel_is_a_permutation(spark):
-    n = spark.range(7 * 13).select(privacy.feistel(F.col("id"), F.lit(7), F.lit(13), "key", "test"))
+    n = spark.range(7 * 13).select(privacy.feistel(F.col("id"), F.lit(7), F.lit(13), F.lit("key"), "test"))
     assert sorted(r[0] for r in n.collect()) == list(range(7 * 13))
 
 
