@@ -26,6 +26,7 @@ from placeflow.plans import (
     daily_tables,
     hot_places,
     personal_history,
+    place_counts,
     publishing,
     serving,
     text_tables,
@@ -37,7 +38,14 @@ from placeflow.sources.tables import days_between
 from placeflow.streaming import publish_stream
 
 
-DAILY_JOBS = ("city_hot_places", "city_hot_places_own_coords", "poi_catalog", "serving_refresh", "personal_history")
+DAILY_JOBS = (
+    "city_hot_places",
+    "city_hot_places_own_coords",
+    "place_counts",
+    "poi_catalog",
+    "serving_refresh",
+    "personal_history",
+)
 OTHER_JOBS = ("daily_tables", "text_tables", "publish_catalog", "publish_stream", "trip_documents", "override_table")
 NEED_OUTPUT = (*DAILY_JOBS, "daily_tables", "text_tables", "trip_documents")
 
@@ -83,6 +91,10 @@ def main(argv: list[str] | None = None) -> int:
         r = hot_places.run_city_hot_places(spark, args.tables, args.out, days, origin_position=position)
         report |= {"days": [str(d) for d in days], "valid_orders": r.valid_orders,
                    "from_kept": r.from_kept, "to_kept": r.to_kept, "folders": r.folders}
+    elif args.job == "place_counts":
+        days = _days(spark, args)
+        place_counts.store_place_counts(spark, args.tables, args.out, days[0], days[-1])
+        report |= {"days": [str(d) for d in days]}
     elif args.job == "poi_catalog":
         days = _days(spark, args)
         catalog.run_daily_poi_catalog(spark, args.tables, args.out, days)
