@@ -15,7 +15,7 @@ Documents with equal sets are one member, so copies cost nothing.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -29,6 +29,7 @@ LETTERS = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))  # A-
 GROWTH = 1.4  # from one size class of documents to the next
 STEP = np.uint64(0x9E3779B97F4A7C15)
 STEP_BACK = np.uint64(pow(int(STEP), -1, 2**64))
+NO_PARTS = np.empty(0, np.int64)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -120,7 +121,7 @@ def _features(percent: int, width: int):
             [
                 pa.array([*map(len, sets)], pa.int64()),
                 pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([[], *parts]), pa.int64())),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([NO_PARTS, *parts]))),
             ],
             names=["size", "digest", "parts"],
         )
@@ -159,6 +160,16 @@ def links_between(queries: list[np.ndarray], group: list[np.ndarray], percent: i
 
 
 BLOCK_TOKENS = 1_000_000  # tokens of a block, about; a task holds two blocks
+PASSES = 6  # large inputs are shuffled in so many passes, each of which needs that much less disk
+PASS_TOKENS = 20_000_000  # smaller inputs take fewer passes
+
+
+def _passes(tokens: int | None) -> int:
+    return min(PASSES, (tokens or 0) // PASS_TOKENS + 1)
+
+
+def _all_of(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, parts)
 
 
 def _block_links(percent: int):
@@ -199,26 +210,34 @@ def links_in_groups(members: DataFrame, texts: DataFrame, tokens: Callable[[Colu
         F.ceil(F.sum("size") / BLOCK_TOKENS).cast("int").alias("blocks"), F.count("*").alias("n")
     )
     wanted = members.join(blocks.where("n > 1"), "group").select(
-        "id", "group", "known", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block")
+        "id", "group", "size", "known", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block")
     )
     wanted = stored(wanted, "blocks")
-    pairs = (
-        texts.join(small(wanted), "id")
-        .select("id", "group", "known", "blocks", "block", tokens(F.col("text")).alias("tokens"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-    )
     # Groups of one block are dealt out in batches, pairs of blocks one by one.
     batches = (members.agg(F.sum("size")).first()[0] or 0) // BLOCK_TOKENS + 1
     batch = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(batches)))
     large = F.when(F.col("blocks") > 1, F.col("group"))
     kind = members.schema["id"].dataType.simpleString()
-    return (
-        pairs.withColumns({"batch": batch, "large": large})
-        .drop("blocks", "other")
-        .groupBy("batch", "large", "left", "right")
-        .applyInArrow(_block_links(percent), f"a {kind}, b {kind}")
-    )
+    passes = _passes(wanted.agg(F.sum(F.col("size") * F.col("blocks"))).first()[0])
+
+    def links(number: int) -> DataFrame:
+        def now(other: Column) -> Column:
+            return F.pmod(F.hash("group", F.least("block", other), F.greatest("block", other)), F.lit(passes)) == number
+
+        others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), now)
+        some = wanted.drop("size").withColumn("others", others).where("size(others) > 0")
+        return (
+            texts.join(small(some), "id")
+            .select("id", "group", "known", "blocks", "block", "others", tokens(F.col("text")).alias("tokens"))
+            .withColumn("other", F.explode("others"))
+            .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
+            .withColumns({"batch": batch, "large": large})
+            .drop("blocks", "other", "others")
+            .groupBy("batch", "large", "left", "right")
+            .applyInArrow(_block_links(percent), f"a {kind}, b {kind}")
+        )
+
+    return _all_of([stored(links(number), "links") for number in range(passes)])
 
 
 def _root(root: list[int], i: int) -> int:
@@ -247,10 +266,15 @@ def similar_documents(docs: DataFrame, percent: int = 90, width: int = 3) -> Dat
         each.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("documents"))
     )
     members = stored(members, "members")
-    parts = each.where("size(parts) > 0").select("doc_id", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = stored(shared.where("first < last").select("part", "first"), "shared-parts")
-    near = parts.join(small(shared), "part").where("doc_id != first").select("doc_id", "first").distinct()
+    passes, near = _passes(each.agg(F.sum("size")).first()[0]), []
+    for number in range(passes):
+        some = F.filter("parts", lambda part: F.pmod(part, F.lit(passes)) == number)
+        parts = each.select("doc_id", F.explode(some).alias("part"))
+        shared = parts.groupBy("part").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        shared = stored(shared.where("first < last").select("part", "first"), "shared-parts")
+        pairs = parts.join(small(shared), "part").where("doc_id != first").select("doc_id", "first").distinct()
+        near.append(stored(pairs, "common-parts"))
+    near = _all_of(near).distinct()
     # All documents with a common part are in the group of the first of them.
     groups = near.union(near.select("first", "first").distinct()).toDF("id", "group")
     sized = groups.join(each.select(F.col("doc_id").alias("id"), "size", "digest"), "id").join(
@@ -268,7 +292,7 @@ def similar_documents(docs: DataFrame, percent: int = 90, width: int = 3) -> Dat
 def drop_similar(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFrame:
     """``docs`` with one document of each group of similar ones, the one with the smallest doc_id."""
     later = similar_documents(docs, percent, width).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small(stored(later, "later-copies")), "doc_id", "left_anti").select(docs.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

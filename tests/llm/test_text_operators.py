@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from placeflow.llm import bpe, decontamination, document_join, embedding_dedup, line_dedup
-from placeflow.llm import privacy, quality, secret_scan, suffix_dedup, token_counts
+from placeflow.llm import privacy, quality, secret_scan, shared, suffix_dedup, token_counts
 
 DOCS = "doc_id bigint, text string, lang string, source string, digest string, n_removed string"
 PROSE = " ".join(f"word{i % 97} thing{i % 89}" for i in range(120))
@@ -150,6 +151,32 @@ def test_wider_shingles_and_groups_of_many_blocks_equal_all_pairs(spark, monkeyp
         assert {i: r["component_id"] for i, r in got.items()} == plain_groups(texts, percent, width)[0]
 
 
+def test_passes_find_the_same_groups(spark, monkeypatch):
+    # Made-up texts: near-copies of eight sources, in groups of several blocks.
+    words = [[f"w{i}x{j}" for j in range(120)] for i in range(8)]
+    texts = [" ".join(w[: 120 - k]) for w in words for k in range(12)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    monkeypatch.setattr(document_join, "BLOCK_TOKENS", 300)
+    monkeypatch.setattr(document_join, "PASS_TOKENS", 1_000)
+    assert document_join._passes(10_000) > 1
+    got = {r.doc_id: r.component_id for r in document_join.similar_documents(rows).collect()}
+    assert got == {i: i - i % 12 for i in range(len(texts))}
+
+
+def test_stored_tables_leave_no_shuffled_files(spark):
+    def shuffled() -> set[str]:
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {f for f in files.mkString("\n").split("\n") if "/shuffle_" in f}
+
+    before = shuffled()
+    counts = shared.stored(spark.range(1_000).groupBy(F.col("id") % 7).count().toDF("k", "n"), "counts")
+    until = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert counts.count() == 7
+
+
 def test_empty_parts_join_no_unrelated_sets():
     rng = np.random.default_rng(6)
     for size in (700, 5_000, 40_000):
