@@ -17,8 +17,8 @@ WIDTH = 24  # of a subword's embedding
 KEYS = 12
 HIDDEN = 32
 EXPERTS = 32  # learned versions of the table
-STEPS = 2000  # batches trained on
-BATCH = 64  # windows in one of them
+STEPS = 500  # batches that one task trains on
+BATCH = 256  # windows in one of them
 RATE = 0.01
 NEVER = -1e9
 
@@ -42,6 +42,15 @@ def _exponentials(x: np.ndarray, visible: np.ndarray | None) -> np.ndarray:
     return x
 
 
+def _sums(rows: np.ndarray, classes: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the rows of each class."""
+    order = np.argsort(classes, kind="stable")
+    found, starts = np.unique(classes[order], return_index=True)
+    sums = np.zeros((size, rows.shape[1]), np.float32)
+    sums[found] = np.add.reduceat(rows[order], starts)
+    return sums
+
+
 class AttentionModel:
     """Weights of the network for a table ``follows`` (class before, class): probabilities from the corpus."""
 
@@ -117,9 +126,7 @@ class AttentionModel:
         part = s["shares"] * self.scale[x] * self.factor[y]
         part /= part.sum(-1, keepdims=True)
         g = {}
-        used, before = np.zeros((2, len(self.follows), EXPERTS), np.float32)
-        np.add.at(used, y.ravel(), part.reshape(n, -1))
-        np.add.at(before, x.ravel(), part.reshape(n, -1))
+        used, before = (_sums(part.reshape(n, -1), c.ravel(), len(self.follows)) for c in (y, x))
         g["tilt"] = self.factor * (self.follows.T @ (before * self.scale)) - used
         d = s["shares"] - part
         g["mix"], g["mix_bias"] = np.tensordot(s["z"], d, 2 * [[0, 1]]), d.sum((0, 1))
@@ -140,20 +147,37 @@ class AttentionModel:
         for name, change in d.items():
             g[name] = np.tensordot(s["e"], change, 2 * [[0, 1]])
             embed += change @ w[name].T
-        g["embed"] = np.zeros_like(w["embed"])
-        np.add.at(g["embed"], x.ravel(), embed.reshape(n, -1))
+        g["embed"] = _sums(embed.reshape(n, -1), x.ravel(), len(self.follows))
         return {name: v / n for name, v in g.items()}
 
-    def train(self, windows: np.ndarray, steps: int = STEPS) -> None:
-        """Fit by Adam to windows of 2 * BLOCK + 1 consecutive classes."""
+    def weights(self) -> np.ndarray:
+        """All weights in a row."""
+        return np.concatenate([v.ravel() for v in self.w.values()])
+
+    def take(self, weights: np.ndarray) -> None:
+        """Replace all weights by those of :meth:`weights`."""
+        ends = np.cumsum([v.size for v in self.w.values()])
+        for (name, old), new in zip(self.w.items(), np.split(weights.astype(np.float32), ends[:-1])):
+            self.w[name] = new.reshape(old.shape)
+
+    def train(self, windows: np.ndarray, steps: int = STEPS, done: float = 0.0, share: float = 1.0) -> None:
+        """Fit by Adam to all windows of 2 * BLOCK + 1 consecutive classes.
+
+        Each window is used at least once, and all of them again until there were
+        ``steps`` batches.  ``done`` is how much of the whole training lies behind,
+        ``share`` how much of it this is; the rate falls accordingly.
+        """
         random = np.random.default_rng(1)
         mean, square = ({n: np.zeros_like(v) for n, v in self.w.items()} for _ in range(2))
-        first = np.arange(2 * BATCH) % 2 == 0
-        for step in range(1, steps + 1 if len(windows) else 1):
-            some = windows[random.integers(0, len(windows), BATCH)]
+        steps = max(steps, -(-len(windows) // BATCH)) if len(windows) else 0
+        order = np.empty(0, np.int64)
+        for step in range(1, steps + 1):
+            while len(order) < min(BATCH, len(windows)):
+                order = np.append(order, random.permutation(len(windows)))
+            some, order = windows[order[:BATCH]], order[BATCH:]
             x, y = some[:, :-1].reshape(-1, BLOCK), some[:, 1:].reshape(-1, BLOCK)
-            rate = RATE * min(step / 50, 1 - step / (steps + 1))
-            for name, g in self._gradients(x, y, first).items():
+            rate = RATE * min(step / 50, 1 - done - share * step / (steps + 1))
+            for name, g in self._gradients(x, y, np.arange(len(x)) % 2 == 0).items():
                 mean[name] += 0.1 * (g - mean[name])
                 square[name] += 0.01 * (g * g - square[name])
                 self.w[name] -= rate * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)

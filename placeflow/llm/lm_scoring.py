@@ -4,8 +4,9 @@
 2. Each distinct word is cut into subwords once.  Weighted by the counts, that
    gives the corpus' table of which subword follows which.
 3. A causal self-attention network (:mod:`placeflow.llm.attention_model`) is
-   trained on windows of a bounded sample of documents.  It mixes the table with
-   tilted versions of itself.
+   trained on all training documents.  Tasks train copies of it on their shares,
+   and after each round the copies are averaged.  It mixes the table with tilted
+   versions of itself.
 4. Every document is scored whole, in overlapping windows.
 
 A text is scored as its words with ASCII letters in lower case, then an end.
@@ -25,14 +26,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeflow.llm.attention_model import BLOCK, STEPS, AttentionModel
+from placeflow.llm.attention_model import BATCH, BLOCK, STEPS, AttentionModel
 from placeflow.llm.bpe import _gather
 from placeflow.llm.shared import read_table, stored
 
 END = b"\n"  # stands for the end of a text; no word holds white space
 END_CLASS, OTHER_CLASS, CLASSES = 0, 1, 1024
-FIT_DOCUMENTS = 4_000  # documents that the network learns from, about
-FIT_WINDOWS = 100  # windows of one of them, at most
+WINDOW = 2 * BLOCK  # subwords that the network learns to predict at once
+RUN_WINDOWS = 1_000  # windows that are dealt to a task together
+ROUNDS = 4  # times that the copies of the network are averaged
 KNOWN_WORDS = 200_000  # most frequent words, whose counts travel with the tasks; a join finds the others'
 CACHED_WORDS = 400_000  # words that a task remembers; the memory is emptied beyond
 PIECE = 1 << 20  # bytes of a text handled at once; the next piece starts without context
@@ -227,24 +229,62 @@ def _measured(text: Column, model: CorpusModel, total: float) -> Column:
     return measure(text)
 
 
-def _windows(text: Column, model: CorpusModel) -> Column:
-    """Up to ``FIT_WINDOWS`` windows of each text, spread evenly over it and what follows it in the batch."""
-    length = 2 * BLOCK + 1
+def _runs(model: CorpusModel):
+    """Classes of all texts end to end, in runs of whole windows; a run begins with the class before it."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(classes: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([classes.astype(np.int16).tobytes()], pa.binary())], ["classes"])
+
+        rest = np.array([END_CLASS], np.int16)
+        for batch in batches:
+            for words, *_ in _slices(batch["text"]):
+                at = model.look_up(words)
+                rest = np.append(rest, _gather(model.flat, model.ends, at))
+                whole = (len(rest) - 1) // WINDOW
+                for first in range(0, whole, RUN_WINDOWS):
+                    yield run(rest[first * WINDOW : min(first + RUN_WINDOWS, whole) * WINDOW + 1])
+                rest = rest[whole * WINDOW :]
+        if len(rest) > 1:
+            yield run(np.resize(rest, WINDOW + 1))  # repeated to fill a window
+
+    return cut
+
+
+def _trained(network: AttentionModel, steps: int, done: float, share: float):
+    """A copy of the network trained on all runs of a task, and how many windows these have."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = [np.frombuffer(r, np.int16) for batch in batches for r in batch["classes"].to_pylist()]
+        if runs:
+            windows = np.concatenate([np.lib.stride_tricks.sliding_window_view(r, WINDOW + 1)[::WINDOW] for r in runs])
+            network.train(windows, steps, done, share)
+            found = [pa.array([len(windows)]), pa.array([network.weights().tobytes()], pa.binary())]
+            yield pa.RecordBatch.from_arrays(found, ["n", "weights"])
+
+    return train
+
+
+def _train(network: AttentionModel, runs: DataFrame, steps: int) -> None:
+    """Train on all ``runs``, in as many tasks as keep each one's share at about ``steps`` batches."""
+    windows = runs.agg(F.sum(F.octet_length("classes") - 2)).first()[0] or 0
+    tasks = windows // (2 * WINDOW * BATCH * max(steps, 1)) + 1
+    rounds = ROUNDS if tasks > 1 else 1
+    for number in range(rounds):
+        some = runs.where(F.pmod(F.xxhash64("row"), F.lit(rounds)) == number).select("classes").repartition(tasks)
+        train = _trained(network, -(-steps // rounds), number / rounds, 1 / rounds)
+        total, n = (
+            some.mapInArrow(train, "n bigint, weights binary")
+            .rdd.map(lambda r: (r.n * np.frombuffer(r.weights, np.float32).astype(float), r.n))
+            .treeAggregate((0.0, 0), _added, _added)
+        )
+        if n:
+            network.take(total / n)
+    network.finish()
 
-    @F.arrow_udf("array<array<smallint>>")
-    def cut(texts: pa.Array) -> pa.Array:
-        found: list[list] = [[] for _ in texts]
-        for words, lengths, rows, start in _slices(texts):
-            at = model.look_up(words)
-            stream = np.append(np.int16(END_CLASS), _gather(model.flat, model.ends, at))
-            ends = np.cumsum(model.ends[at + 1] - model.ends[at])[np.cumsum(lengths) - 1]
-            for row, low, high in zip(rows.tolist(), [0, *ends[:-1].tolist()], ends.tolist()):
-                starts = np.arange(low, min(high, len(stream) - length), length - 1)
-                some = np.unique(np.linspace(0, len(starts) - 1, min(len(starts), FIT_WINDOWS)).astype(int))
-                found[start + row] = [stream[s : s + length] for s in starts[some]]
-        return pa.array(found, pa.list_(pa.list_(pa.int16())))
 
-    return cut(text)
+def _added(a: tuple, b: tuple) -> tuple:
+    return a[0] + b[0], a[1] + b[1]
 
 
 def _count_table(pairs: pa.Table, classes: int) -> np.ndarray:
@@ -307,10 +347,8 @@ def learn(docs: DataFrame, vocabulary: str, steps: int = STEPS) -> tuple[CorpusM
         .agg(F.sum("n").alias("n"))
     )
     model.network = AttentionModel(_follows(_count_table(by_class.toArrow(), CLASSES), n_texts))
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(max(n_texts, FIT_DOCUMENTS))) < FIT_DOCUMENTS)
-    windows = chosen.select(F.explode(_windows(F.col("text"), model)).alias("window")).toArrow()["window"]
-    windows = windows.combine_chunks().flatten().to_numpy().reshape(-1, 2 * BLOCK + 1)
-    model.network.train(windows, steps)
+    runs = texts.mapInArrow(_runs(model), "classes binary").withColumn("row", F.monotonically_increasing_id())
+    _train(model.network, stored(runs, "subword-runs"), steps)
     model._forget()
     return model, words
 
@@ -333,7 +371,7 @@ def score_documents(
     Null and empty texts consist of an end only.  Repeated rows and null ids stay;
     other columns are ignored.  Without training texts, every word is unknown and
     the network stays as it began.  ``vocabulary`` is a sentencepiece
-    model, ``steps`` how long the network is trained.
+    model, ``steps`` how many batches a task trains the network on, about.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model, words = learn(training, vocabulary, steps)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import re
 from collections import Counter
 
@@ -68,6 +69,21 @@ def test_words_counted_by_the_join_change_nothing(spark, scored, monkeypatch):
         assert math.isclose(r.base_score, scored[r.doc_id].base_score, rel_tol=1e-9)
 
 
+def test_network_learns_from_every_subword(spark, monkeypatch):
+    # Made-up texts, most of them long; the runs hold each one's subwords and end once.
+    texts = [language(ENGLISH, i, 5_000) for i in range(30)] + ["", "the sea"]
+    seen = []
+    train = lm_scoring._train
+    monkeypatch.setattr(lm_scoring, "_train", lambda network, runs, steps: (seen.append(runs), train(network, runs, steps)))
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    model, _ = lm_scoring.learn(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), steps=1)
+    runs = [np.frombuffer(r.classes, np.int16)[1:] for r in seen[0].orderBy("row").collect()]
+    words = [w.encode() for t in texts for w in tokens(t)]
+    expected = np.concatenate([model.classes[ids] for ids in model.subwords.encode(words)])
+    found = np.concatenate(runs)
+    assert np.array_equal(found[: len(expected)], expected) and len(found) - len(expected) < lm_scoring.WINDOW
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], COLUMNS)
     assert lm_scoring.score_documents(nothing, nothing, steps=1).count() == 0
