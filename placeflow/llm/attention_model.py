@@ -10,6 +10,8 @@ so their mixture is one too and no sum over the vocabulary is needed per subword
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 BLOCK = 16  # subwords predicted per window; the window also sees the block before
@@ -21,20 +23,15 @@ STEPS = 500  # batches that one task trains on
 BATCH = 256  # windows in one of them
 RATE = 0.01
 NEVER = -1e9
-
-
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(-1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(-1, keepdims=True)
-    return x
+GROUP = 16  # classes whose rows are added up together
+SLICE = 128  # windows whose gradients are computed at once, so that they stay in the processor's cache
 
 
 def _exponentials(x: np.ndarray, visible: np.ndarray | None) -> np.ndarray:
-    """exp(x) up to a factor per row, and zero where not ``visible``."""
+    """exp(x) up to a factor per row, and zero where ``visible`` is."""
     if x.max() > 80 or x.min() < -80:  # only then are rows shifted, which takes longest
         if visible is not None:
-            x[~visible] = NEVER
+            x += np.where(visible, np.float32(0), np.float32(NEVER))
         x -= x.max(-1, keepdims=True)
     np.exp(x, out=x)
     if visible is not None:
@@ -42,13 +39,21 @@ def _exponentials(x: np.ndarray, visible: np.ndarray | None) -> np.ndarray:
     return x
 
 
+def _totals(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which a product with ones finds fastest."""
+    return x @ np.ones((x.shape[-1], 1), np.float32)
+
+
 def _sums(rows: np.ndarray, classes: np.ndarray, size: int) -> np.ndarray:
-    """Sum of the rows of each class."""
+    """Sum of the rows of each class: of ``GROUP`` classes at once, as a product with ones and zeros."""
     order = np.argsort(classes, kind="stable")
-    found, starts = np.unique(classes[order], return_index=True)
-    sums = np.zeros((size, rows.shape[1]), np.float32)
-    sums[found] = np.add.reduceat(rows[order], starts)
-    return sums
+    rows, classes = rows.take(order, 0), classes[order]
+    member = np.eye(GROUP, dtype=np.float32).take(classes % GROUP, 0)
+    sums = np.empty((-(-size // GROUP), GROUP, rows.shape[1]), np.float32)
+    ends = np.searchsorted(classes, np.arange(0, size + GROUP, GROUP)).tolist()
+    for (i, j), group in zip(pairwise(ends), sums):
+        np.matmul(member[i:j].T, rows[i:j], out=group)
+    return sums.reshape(-1, rows.shape[1])[:size]
 
 
 class AttentionModel:
@@ -69,85 +74,97 @@ class AttentionModel:
             "mix_bias": np.zeros(EXPERTS, np.float32),
         }
         self.follows = follows.astype(np.float32)
-        back = np.arange(BLOCK)[:, None] + BLOCK - np.arange(2 * BLOCK)  # how far back a query's keys lie
-        self.back, self.ahead = np.maximum(back, 0), back < 0
-
-    def _forward(self, x: np.ndarray, first: np.ndarray) -> dict[str, np.ndarray]:
-        """All steps up to the experts' shares, for blocks ``x`` of which some are the ``first`` of a text."""
-        w, s = self.w, {}
-        s["e"] = w["embed"][x]
-        s["q"], s["k"], s["v"] = (s["e"] @ w[name] for name in ("query", "key", "value"))
-        s["keys"], s["values"] = (np.concatenate([np.roll(s[n], 1, 0), s[n]], 1) for n in "kv")
-        seen = s["q"] @ s["keys"].transpose(0, 2, 1)
-        seen += np.where(self.ahead, np.float32(NEVER), w["near"][self.back])
-        seen[first, :, :BLOCK] = NEVER
-        s["a"] = _softmax(seen)
-        s["u"] = np.concatenate([s["e"], s["a"] @ s["values"]], 2)
-        s["z"] = np.maximum(s["u"] @ w["hidden"] + w["hidden_bias"], 0)
-        s["shares"] = _softmax(s["z"] @ w["mix"] + w["mix_bias"])
-        return s
-
-    def _weigh(self) -> None:
-        """What the experts make of the table: a factor per class, and one that makes each row sum to one."""
-        self.factor = np.exp(self.w["tilt"])
-        self.scale = 1 / (self.follows @ self.factor)
+        self.leads = np.ascontiguousarray(self.follows.T)
+        back = np.arange(2 * BLOCK)[:, None] - np.arange(2 * BLOCK)  # how far back a query's keys lie
+        self.back, self.visible = np.maximum(back, 0), (back >= 0).astype(np.float32)
 
     def finish(self) -> None:
-        """Compute once per class what scoring needs of it, so that windows only look it up."""
-        self._weigh()
+        """Compute once per class what windows need of it, so that they only look it up."""
         w = self.w
+        self.factor = np.exp(w["tilt"])  # what the experts make of the table: a factor per class,
+        self.scale = 1 / (self.follows @ self.factor)  # and one that makes each row sum to one
         self.query, self.key = w["embed"] @ w["query"], w["embed"] @ w["key"]
-        self.value = np.ones((len(self.follows), HIDDEN + 1), np.float32)  # the last one adds up the attention
-        self.value[:, :-1] = w["embed"] @ (w["value"] @ w["hidden"][WIDTH:])
+        self.value = w["embed"] @ (w["value"] @ w["hidden"][WIDTH:])
         self.own = w["embed"] @ w["hidden"][:WIDTH] + w["hidden_bias"]
 
+    def _attend(self, x: np.ndarray, window: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Queries, keys, values, attention and context of ``x``, the end of each ``window`` of two blocks.
+
+        Where the second block is the ``first`` of a text, it does not see the one before.
+        """
+        query, key, value = self.query.take(x, 0), self.key.take(window, 0), self.value.take(window, 0)
+        seen = query @ key.transpose(0, 2, 1)
+        seen += self.w["near"][self.back[-x.shape[1] :]]
+        visible = self.visible[-x.shape[1] :]
+        if first.any():
+            visible = np.repeat(visible[None], len(x), 0)
+            visible[first, -BLOCK:, :BLOCK] = 0
+        attention = _exponentials(seen, visible)
+        attention /= _totals(attention)
+        return query, key, value, attention, attention @ value
+
+    def _choose(self, x: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hidden layer, and each expert's share up to a factor per subword."""
+        z = self.own.take(x.ravel(), 0)
+        z += context.reshape(-1, HIDDEN)
+        np.maximum(z, 0, out=z)
+        shares = z @ self.w["mix"]
+        shares += self.w["mix_bias"]
+        return z, _exponentials(shares, None)
+
     def probability(self, x: np.ndarray, y: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Of each class in ``y``, which follows the one at the same place in ``x``."""
         window = np.concatenate([np.roll(x, 1, 0), x], 1)
-        visible = np.repeat(~self.ahead[None], len(x), 0)
-        visible[first, :, :BLOCK] = False
-        seen = self.query[x] @ self.key[window].transpose(0, 2, 1)
-        seen += self.w["near"][self.back]
-        context = _exponentials(seen, visible) @ self.value[window]
-        z = context[..., :-1] / context[..., -1:]
-        z += self.own[x]
-        np.maximum(z, 0, out=z)
-        shares = z.reshape(-1, HIDDEN) @ self.w["mix"]
-        shares += self.w["mix_bias"]
-        shares = _exponentials(shares, None)
-        total = shares.sum(1)
-        shares *= self.scale[x.ravel()]
-        found = np.einsum("nk,nk->n", shares, self.factor[y.ravel()]) / total
-        return self.follows[x, y] * found.reshape(x.shape)
+        _, shares = self._choose(x, self._attend(x, window, first)[-1])
+        total = _totals(shares)
+        shares *= self.scale.take(x.ravel(), 0)
+        shares *= self.factor.take(y.ravel(), 0)
+        return self.follows[x, y] * (_totals(shares) / total).reshape(x.shape)
+
+    def _changes(self, x: np.ndarray, y: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+        """How the loss of some windows changes with what :meth:`finish` computed, and with the other weights."""
+        query, key, value, attention, context = self._attend(x, x, first)
+        z, shares = self._choose(x, context)
+        part = shares * self.scale.take(x.ravel(), 0)
+        part *= self.factor.take(y.ravel(), 0)
+        part /= _totals(part)
+        shares /= _totals(shares)
+        shares -= part
+        own = shares @ self.w["mix"].T
+        own *= z > 0
+        d = own.reshape(context.shape)
+        seen = d @ value.transpose(0, 2, 1)
+        context *= d
+        seen -= _totals(context)
+        seen *= attention
+        near = np.ones(len(x), np.float32) @ seen.reshape(len(x), -1)
+        changes = part, own, attention.transpose(0, 2, 1) @ d, seen @ key, seen.transpose(0, 2, 1) @ query
+        changes = np.concatenate([c.reshape(x.size, -1) for c in changes], 1)
+        ones, size = np.ones(x.size, np.float32), len(self.follows)
+        return _sums(changes, x.ravel(), size), _sums(part, y.ravel(), size), z.T @ shares, ones @ shares, near
 
     def _gradients(self, x: np.ndarray, y: np.ndarray, first: np.ndarray) -> dict[str, np.ndarray]:
-        w, s, n = self.w, self._forward(x, first), x.size
-        self._weigh()
-        part = s["shares"] * self.scale[x] * self.factor[y]
-        part /= part.sum(-1, keepdims=True)
-        g = {}
-        used, before = (_sums(part.reshape(n, -1), c.ravel(), len(self.follows)) for c in (y, x))
-        g["tilt"] = self.factor * (self.follows.T @ (before * self.scale)) - used
-        d = s["shares"] - part
-        g["mix"], g["mix_bias"] = np.tensordot(s["z"], d, 2 * [[0, 1]]), d.sum((0, 1))
-        d = (d @ w["mix"].T) * (s["z"] > 0)
-        g["hidden"], g["hidden_bias"] = np.tensordot(s["u"], d, 2 * [[0, 1]]), d.sum((0, 1))
-        d = d @ w["hidden"].T
-        embed, context = d[..., :WIDTH].copy(), d[..., WIDTH:]
-        values = s["a"].transpose(0, 2, 1) @ context
-        seen = context @ s["values"].transpose(0, 2, 1)
-        seen = s["a"] * (seen - (seen * s["a"]).sum(-1, keepdims=True))
-        g["near"] = np.bincount(self.back.ravel(), (seen.sum(0) * ~self.ahead).ravel(), 2 * BLOCK).astype(np.float32)
-        keys = seen.transpose(0, 2, 1) @ s["q"]
-        d = {
-            "query": seen @ s["keys"],
-            "key": keys[:, BLOCK:] + np.roll(keys[:, :BLOCK], -1, 0),
-            "value": values[:, BLOCK:] + np.roll(values[:, :BLOCK], -1, 0),
+        """Of the loss per subword, for pairs of blocks; the second also sees the one before unless it is a ``first``."""
+        self.finish()
+        w, n = self.w, x.size
+        x, y, first = x.reshape(-1, 2 * BLOCK), y.reshape(-1, 2 * BLOCK), first[1::2]
+        slices = [slice(at, at + SLICE) for at in range(0, len(x), SLICE)]
+        sums, used, mix, mix_bias, near = map(sum, zip(*(self._changes(x[s], y[s], first[s]) for s in slices)))
+        before, own, values, queries, keys = np.split(sums, np.cumsum([EXPERTS, HIDDEN, HIDDEN, KEYS]), 1)
+        embed, early, late = w["embed"], w["hidden"][:WIDTH], w["hidden"][WIDTH:]
+        passed = embed.T @ values
+        g = {
+            "embed": own @ early.T + values @ (w["value"] @ late).T + queries @ w["query"].T + keys @ w["key"].T,
+            "query": embed.T @ queries,
+            "key": embed.T @ keys,
+            "value": passed @ late.T,
+            "hidden": np.concatenate([embed.T @ own, w["value"].T @ passed]),
+            "hidden_bias": own.sum(0),
+            "mix": mix,
+            "mix_bias": mix_bias,
+            "tilt": self.factor * (self.leads @ (before * self.scale)) - used,
+            "near": np.bincount(self.back.ravel(), near * self.visible.ravel(), 2 * BLOCK).astype(np.float32),
         }
-        for name, change in d.items():
-            g[name] = np.tensordot(s["e"], change, 2 * [[0, 1]])
-            embed += change @ w[name].T
-        g["embed"] = _sums(embed.reshape(n, -1), x.ravel(), len(self.follows))
         return {name: v / n for name, v in g.items()}
 
     def weights(self) -> np.ndarray:

@@ -23,6 +23,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,12 +45,12 @@ SPACE = re.compile(rb"[ \t-\r]")
 
 
 def _pieces(text: bytes | None) -> Iterator[bytes]:
-    """The text in lower case, cut at white space into pieces of bounded size."""
+    """The text, cut at white space into pieces of bounded size."""
     text, at = (text or b""), 0
     while len(text) - at > PIECE and (space := SPACE.search(text, at + PIECE)):
-        yield text[at : space.start()].lower()
+        yield text[at : space.start()]
         at = space.start()
-    yield text[at:].lower()
+    yield text[at:]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +63,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text in batch["text"]:
             for piece in _pieces(text.as_py()):
-                count.update(piece.split())
+                count.update(piece.lower().split())
             count[END] += 1
             if len(count) > CACHED_WORDS:
                 yield counted()
@@ -98,8 +99,8 @@ def _pairs(subwords: Subwords):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.filter(pa.compute.not_equal(batch["word"], pa.scalar(END, pa.binary())))
-            ids = [[subwords.end, *w, subwords.end] for w in subwords.encode(rows["word"].to_pylist())]
+            rows = batch.filter(pc.not_equal(batch["word"], pa.scalar(END, pa.binary())))
+            ids = [[subwords.end, *w, subwords.end] for w in subwords.encode(_values(rows["word"]))]
             flat = np.fromiter(chain.from_iterable(ids), np.int64)
             length = np.fromiter(map(len, ids), np.int64)
             inside = np.ones(len(flat), bool)
@@ -129,20 +130,23 @@ class CorpusModel:
         self.counts, self.within = np.empty(0, np.int64), np.empty(0)
 
     def look_up(self, words: list[bytes]) -> np.ndarray:
-        """Numbers of the words in this table, which keeps classes, counts and what classes leave open."""
+        """Numbers of distinct words in this table, which keeps classes, counts and what classes leave open."""
         if len(self.words) > CACHED_WORDS:
             self._forget()
-        if new := list(set(words) - self.words.keys()):
+        found = np.array([self.words.get(w, -1) for w in words], np.int64)
+        if len(missing := np.flatnonzero(found < 0)):
+            new = [words[i] for i in missing.tolist()]
             ids = self.subwords.encode(new)
             flat = np.fromiter(chain.from_iterable(ids), np.int64)
             ends = np.cumsum(np.fromiter(map(len, ids), np.int64))
-            self.words.update(zip(new, range(len(self.names), len(self.names) + len(new))))
+            found[missing] = np.arange(len(self.names), len(self.names) + len(new))
+            self.words.update(zip(new, found[missing].tolist()))
             self.names += new
             self.ends = np.append(self.ends, ends + len(self.flat))
             self.flat = np.append(self.flat, self.classes[flat])
             self.within = np.append(self.within, np.add.reduceat(self.share[flat], np.append(0, ends[:-1])))
             self.counts = np.append(self.counts, [self.known.get(w, -1) for w in new])
-        return np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        return found
 
     def score(self, classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """log10 of each text's probability; ``classes`` holds the texts end to end."""
@@ -165,24 +169,40 @@ class CorpusModel:
         return np.bincount(np.repeat(np.arange(len(lengths)), lengths), np.log10(found.ravel()[place]), len(lengths))
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray, int]]:
-    """Words of some pieces, how many each has, and the row that each belongs to, counted from the last value."""
-    words, lengths, rows, size, start = [], [], [], 0, 0
+def _values(words: pa.Array) -> list[bytes]:
+    return words.to_numpy(zero_copy_only=False).tolist()  # many times faster than to_pylist
+
+
+def _split(pieces: list[bytes], ends: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Distinct words of some pieces in lower case, the place of each word among them, and how many each piece has.
+
+    A piece that ``ends`` its text has an end as its last word.
+    """
+    words = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(pieces, pa.binary()).view(pa.string())))
+    piece, words = pc.list_parent_indices(words), words.flatten()
+    real = pc.greater(pc.binary_length(words), 0)  # white space at either end of a piece leaves an empty one
+    lengths = np.bincount(piece.filter(real).to_numpy(), minlength=len(pieces))
+    found = words.filter(real).dictionary_encode()
+    distinct = _values(found.dictionary.view(pa.binary()))
+    at = np.insert(found.indices.to_numpy(), np.cumsum(lengths)[ends], len(distinct))
+    return [*distinct, END], at, lengths + ends
+
+
+def _slices(texts: pa.Array) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray, int]]:
+    """Words of some pieces as by :func:`_split`, and the row that each belongs to, counted from the last value."""
+    some, ends, rows, size, start = [], [], [], 0, 0
     for row, text in enumerate(texts):
         pieces = list(_pieces(text.as_py()))
         for i, piece in enumerate(pieces):
-            some = piece.split()
-            if i == len(pieces) - 1:
-                some.append(END)
-            words += some
-            lengths.append(len(some))
+            some.append(piece)
+            ends.append(i == len(pieces) - 1)
             rows.append(row - start)
             size += len(piece)
             if size > PIECE:
-                yield words, np.array(lengths), np.array(rows), start
-                words, lengths, rows, size, start = [], [], [], 0, row
+                yield *_split(some, np.array(ends)), np.array(rows), start
+                some, ends, rows, size, start = [], [], [], 0, row
     if rows:
-        yield words, np.array(lengths), np.array(rows), start
+        yield *_split(some, np.array(ends)), np.array(rows), start
 
 
 MEASURES = "n_tokens: bigint, n_known: bigint, base: double, score: double, rare: array<struct<word: binary, n: bigint>>"
@@ -196,8 +216,8 @@ def _measured(text: Column, model: CorpusModel, total: float) -> Column:
         n_tokens, n_known = np.zeros((2, len(texts)), np.int64)
         base, score = np.zeros((2, len(texts)))
         rare_rows, rare_words, rare_counts = [], [], []
-        for words, lengths, rows, start in _slices(texts):
-            at = model.look_up(words)
+        for words, at, lengths, rows, start in _slices(texts):
+            at = model.look_up(words)[at]
             row = np.repeat(rows, lengths)
             size = rows[-1] + 1
             here = slice(start, start + size)
@@ -238,8 +258,8 @@ def _runs(model: CorpusModel):
 
         rest = np.array([END_CLASS], np.int16)
         for batch in batches:
-            for words, *_ in _slices(batch["text"]):
-                at = model.look_up(words)
+            for words, at, *_ in _slices(batch["text"]):
+                at = model.look_up(words)[at]
                 rest = np.append(rest, _gather(model.flat, model.ends, at))
                 whole = (len(rest) - 1) // WINDOW
                 for first in range(0, whole, RUN_WINDOWS):

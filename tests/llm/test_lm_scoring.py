@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from placeflow.llm import lm_scoring
@@ -84,6 +85,18 @@ def test_network_learns_from_every_subword(spark, monkeypatch):
     assert np.array_equal(found[: len(expected)], expected) and len(found) - len(expected) < lm_scoring.WINDOW
 
 
+def test_repeated_words_are_looked_up_once(monkeypatch):
+    # Made-up texts with white space at the ends and between words, cut into several slices.
+    texts = [None, "", "\t a  B\x0b", "É é \x1c\x00 \u3000 a", " ".join(["The sea"] * 50), "a\n\n", *made_up_texts()[:9]]
+    monkeypatch.setattr(lm_scoring, "PIECE", 300)
+    found = {row: [] for row in range(len(texts))}
+    for words, at, lengths, rows, start in lm_scoring._slices(pa.array(texts, pa.string()).cast(pa.binary())):
+        assert len(words) == len(set(words))
+        for row, some in zip(rows, np.split(at, np.cumsum(lengths)[:-1])):
+            found[row + start] += [words[i].decode() for i in some]
+    assert found == {row: tokens(text) for row, text in enumerate(texts)}
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], COLUMNS)
     assert lm_scoring.score_documents(nothing, nothing, steps=1).count() == 0
